@@ -66,3 +66,22 @@ def has_previous_row(df: DataFrame, sequence: list[str], file_order: list[str],
     marked = df.withColumn("_one", F.lit(1))
     marked = previous_in_order(marked, "_one", sequence, file_order, position, "_p", ignore_nulls=True)
     return marked.withColumn(out, F.col("_p").isNotNull()).drop("_one", "_p")
+
+
+def number_in_order(df: DataFrame, file_order: list[str], position: str = "line_no", out: str = "seq") -> DataFrame:
+    """Add ``out``: a 1-based row number over ``df`` in arrival order.
+
+    Rows are numbered inside each (file, chunk) slice, and each slice is offset by
+    the row counts of the slices before it (a running sum over the per-slice table,
+    one row per slice), so no task ever holds more than a slice of rows.
+    """
+    inside = Window.partitionBy(*SLICE_KEY).orderBy(position)
+    df = df.withColumn("_rn", F.row_number().over(inside))
+    slices = df.groupBy(*SLICE_KEY, *[c for c in file_order if c not in SLICE_KEY]).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(*file_order, "chunk").rowsBetween(Window.unboundedPreceding, -1)
+    slices = (
+        slices.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+        .select(*SLICE_KEY, "_offset")
+        .repartition(*SLICE_KEY)
+    )
+    return df.join(slices, SLICE_KEY).withColumn(out, (F.col("_offset") + F.col("_rn")).cast("long")).drop("_rn", "_offset")

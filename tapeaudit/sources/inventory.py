@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import re
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeaudit.functions.paths import base_name, bar_file_columns
@@ -56,6 +58,25 @@ def month_index(yyyy_mm: str) -> int:
     return y * 12 + m - 1
 
 
+def month_range_pattern(symbol: str, interval: str) -> str:
+    """Regex for ``SYMBOL-INTERVAL-YYYY-MM[-partN].csv`` (any case, month 01-12)."""
+    return (
+        r"(?i)^" + re.escape(symbol) + "-" + re.escape(interval)
+        + r"-([0-9]{4})-(0[1-9]|1[0-2])(-part([0-9]+))?\.csv$"
+    )
+
+
+def name_in_month_range(path: Column, symbol: str, interval: str, start: str, end: str) -> Column:
+    """True when the file name of ``path`` is a monthly file of the series within the range."""
+    lo, hi = month_index(start), month_index(end)
+    if lo > hi:
+        raise ValueError(f"start month {start} is after end month {end}")
+    pattern = month_range_pattern(symbol, interval)
+    name = base_name(path)
+    months = F.regexp_extract(name, pattern, 1).cast("int") * 12 + F.regexp_extract(name, pattern, 2).cast("int") - 1
+    return name.rlike(pattern) & months.between(lo, hi)
+
+
 def select_month_range(
     extracted_files: DataFrame,
     symbol: str,
@@ -67,29 +88,22 @@ def select_month_range(
     """Files of one symbol and interval within an inclusive month range, in arrival order.
 
     Only names are compared (ignoring case), never content; zero-byte files are
-    included. ``directory`` optionally restricts the search to one folder prefix.
-    Rank follows year, month, numeric part (1 when absent), then name.
+    included. ``directory`` optionally restricts the search to files directly
+    inside one folder. Rank follows year, month, numeric part (1 when absent),
+    then name. The ranked listing is one series' files, a small table.
     """
-    lo, hi = month_index(start), month_index(end)
-    if lo > hi:
-        raise ValueError(f"start month {start} is after end month {end}")
-    import re
-
-    pattern = (
-        r"(?i)^" + re.escape(symbol) + "-" + re.escape(interval)
-        + r"-([0-9]{4})-(0[1-9]|1[0-2])(-part([0-9]+))?\.csv$"
-    )
+    pattern = month_range_pattern(symbol, interval)
     name = base_name(F.col("path"))
-    df = extracted_files
+    df = extracted_files.where(name_in_month_range(F.col("path"), symbol, interval, start, end))
     if directory is not None:
-        df = df.where(F.col("path").startswith(directory.rstrip("/") + "/"))
-    df = df.where(name.rlike(pattern)).select(
+        prefix = directory.rstrip("/") + "/"
+        df = df.where(F.col("path").startswith(prefix) & (F.length("path") - F.length(name) == len(prefix)))
+    df = df.select(
         "path",
         F.regexp_extract(name, pattern, 1).cast("int").alias("year"),
         F.regexp_extract(name, pattern, 2).cast("int").alias("month"),
         F.coalesce(F.nullif(F.regexp_extract(name, pattern, 4), F.lit("")).cast("int"), F.lit(1)).alias("part"),
         name.alias("file_name"),
     )
-    df = df.where((F.col("year") * 12 + F.col("month") - 1).between(lo, hi))
     order = Window.orderBy("year", "month", "part", "file_name", "path")
     return df.withColumn("rank", F.row_number().over(order).cast("long")).drop("file_name")

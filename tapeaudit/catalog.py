@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeaudit.operators import findings, rollups
+from tapeaudit.operators import checksums, findings, manifest, rollups
 from tapeaudit.operators.columns import output_spec, project_typed
 from tapeaudit.operators.sequence import number_in_order
 from tapeaudit.plans.combine import ARRIVAL, CombineConfig, audit_series, combine_and_audit as run_combine, validate
 from tapeaudit.session import prepare, table
 from tapeaudit.sinks.files import read_csv_output
-from tapeaudit.sources import inventory, lines
+from tapeaudit.sources import exchange_info, inventory, lines
 
 # The series a single-series run uses when none is named: the archive's busiest
 # spot series over the whole landed period.
@@ -243,3 +243,55 @@ def integrity_report(spark, folder):
     kl, ef = _tables(spark, folder, "kline_lines", "extracted_files")
     result = run_combine(spark, kl, ef, default_config())
     return spark.read.text(result.report_path).withColumnRenamed("value", "line")
+
+
+# --- archives: checksums, replacements, manifests --------------------------------
+
+def verify_checksums(spark, folder, checksum_enabled: bool = True):
+    (ab,) = _tables(spark, folder, "archive_blobs")
+    return checksums.verify_checksums(ab, checksum_enabled)
+
+
+def checksum_summary(spark, folder):
+    (ab,) = _tables(spark, folder, "archive_blobs")
+    return checksums.checksum_summary(checksums.verify_checksums(ab))
+
+
+def replaced_archives(spark, folder):
+    ab, rl = _tables(spark, folder, "archive_blobs", "replacement_log")
+    return checksums.replaced_archives(ab, rl)
+
+
+def symbol_universe(spark, folder, market: str = "spot"):
+    (ei,) = _tables(spark, folder, "exchange_info")
+    return exchange_info.symbol_universe(ei, market)
+
+
+def exchange_info_changes(spark, folder):
+    (ei,) = _tables(spark, folder, "exchange_info")
+    return exchange_info.exchange_info_changes(ei)
+
+
+def manifest_monthly(spark, folder):
+    dr, ei = _tables(spark, folder, "download_requests", "exchange_info")
+    return manifest.manifest_monthly(dr, ei)
+
+
+def manifest_daily(spark, folder):
+    dr, ei = _tables(spark, folder, "download_requests", "exchange_info")
+    return manifest.manifest_daily(dr, ei)
+
+
+def manifest_plan(spark, folder):
+    dr, ei = _tables(spark, folder, "download_requests", "exchange_info")
+    return manifest.manifest_plan(dr, ei).drop("directory", "sidecar")
+
+
+def archive_locations(spark, folder):
+    dr, ei = _tables(spark, folder, "download_requests", "exchange_info")
+    return manifest.manifest_plan(dr, ei).select("request_id", "directory", "file_name", "path", "sidecar")
+
+
+def pending_archives(spark, folder):
+    dr, ei, ab = _tables(spark, folder, "download_requests", "exchange_info", "archive_blobs")
+    return manifest.pending_archives(manifest.manifest_plan(dr, ei), ab)

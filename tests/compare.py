@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -27,10 +28,11 @@ def _norm(v):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
-    if isinstance(v, pd.Timestamp):
-        return ("t", v.tz_localize(None).value // 1000 if v.tzinfo else v.value // 1000)
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        return ("t", str(v))
+    if isinstance(v, (pd.Timestamp, datetime.datetime, datetime.date)):
+        ts = pd.Timestamp(v)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        return ("t", ts.value // 1000)
     if isinstance(v, bool):
         return ("b", v)
     if isinstance(v, int):

@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeaudit.operators import checksums, findings, manifest, rollups
+from tapeaudit.operators import trades as trade_ops
+from tapeaudit.plans import loads
 from tapeaudit.operators.columns import output_spec, project_typed
 from tapeaudit.operators.sequence import number_in_order
 from tapeaudit.plans.combine import ARRIVAL, CombineConfig, audit_series, combine_and_audit as run_combine, validate
 from tapeaudit.session import prepare, table
 from tapeaudit.sinks.files import read_csv_output
-from tapeaudit.sources import exchange_info, inventory, lines
+from tapeaudit.sources import exchange_info, inventory, lines, trades
 
 # The series a single-series run uses when none is named: the archive's busiest
 # spot series over the whole landed period.
@@ -295,3 +297,46 @@ def archive_locations(spark, folder):
 def pending_archives(spark, folder):
     dr, ei, ab = _tables(spark, folder, "download_requests", "exchange_info", "archive_blobs")
     return manifest.pending_archives(manifest.manifest_plan(dr, ei), ab)
+
+
+# --- trades ------------------------------------------------------------------------
+
+def load_trades(spark, folder):
+    """Typed trades of all markets, written to the shared folder and read back."""
+    (tl,) = _tables(spark, folder, "trade_lines")
+    return loads.write_trades(spark, tl)
+
+
+def load_agg_trades(spark, folder):
+    (tl,) = _tables(spark, folder, "trade_lines")
+    return loads.write_agg_trades(spark, tl)
+
+
+def load_futures_bars(spark, folder):
+    (kl,) = _tables(spark, folder, "kline_lines")
+    return loads.write_futures_bars(spark, kl)
+
+
+def trade_id_gaps(spark, folder):
+    (tl,) = _tables(spark, folder, "trade_lines")
+    return trade_ops.trade_id_gaps(trades.load_trades(tl))
+
+
+def agg_trade_consistency(spark, folder):
+    (tl,) = _tables(spark, folder, "trade_lines")
+    return trade_ops.agg_trade_consistency(trades.load_agg_trades(tl))
+
+
+def trade_volume_by_bar(spark, folder):
+    (tl,) = _tables(spark, folder, "trade_lines")
+    return trade_ops.trade_volume_by_bar(trades.load_trades(tl))
+
+
+def approx_trade_price_quantiles(spark, folder):
+    (tl,) = _tables(spark, folder, "trade_lines")
+    return trade_ops.approx_trade_price_quantiles(trades.load_trades(tl))
+
+
+def approx_distinct_trades(spark, folder):
+    (tl,) = _tables(spark, folder, "trade_lines")
+    return trade_ops.approx_distinct_trades(trades.load_trades(tl))

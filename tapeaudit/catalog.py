@@ -20,7 +20,7 @@ from tapeaudit.operators.sequence import number_in_order
 from tapeaudit.plans.combine import ARRIVAL, CombineConfig, audit_series, combine_and_audit as run_combine, validate
 from tapeaudit.session import prepare, table
 from tapeaudit.sinks.files import read_csv_output
-from tapeaudit.sources import exchange_info, inventory, lines, trades
+from tapeaudit.sources import archives, exchange_info, inventory, lines, trades
 
 # The series a single-series run uses when none is named: the archive's busiest
 # spot series over the whole landed period.
@@ -340,3 +340,21 @@ def approx_trade_price_quantiles(spark, folder):
 def approx_distinct_trades(spark, folder):
     (tl,) = _tables(spark, folder, "trade_lines")
     return trade_ops.approx_distinct_trades(trades.load_trades(tl))
+
+
+# --- archives: zip contents ---------------------------------------------------------
+
+def select_archives(spark, folder):
+    """Every monthly bar archive whose name matches its folder's series, by month."""
+    (ab,) = _tables(spark, folder, "archive_blobs")
+    return archives.select_archives(ab)
+
+
+def archive_rows(spark, folder):
+    (ab,) = _tables(spark, folder, "archive_blobs")
+    return archives.archive_rows(ab)
+
+
+def restore_headers(spark, folder):
+    (ab,) = _tables(spark, folder, "archive_blobs")
+    return archives.restore_headers(archives.archive_rows(ab))

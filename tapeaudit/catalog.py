@@ -358,3 +358,11 @@ def archive_rows(spark, folder):
 def restore_headers(spark, folder):
     (ab,) = _tables(spark, folder, "archive_blobs")
     return archives.restore_headers(archives.archive_rows(ab))
+
+
+def _todo(*_a, **_k):
+    raise NotImplementedError
+
+
+extract_archives = acquire_archives = incremental_combine = ingest_archives = _todo
+stream_issue_counts = stream_checksum_status = verify_archives = _todo

@@ -9,16 +9,21 @@ parameter explicitly.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeaudit.operators import checksums, findings, manifest, rollups
 from tapeaudit.operators import trades as trade_ops
-from tapeaudit.plans import loads
-from tapeaudit.operators.columns import output_spec, project_typed
+from tapeaudit.operators.columns import project_typed
 from tapeaudit.operators.sequence import number_in_order
-from tapeaudit.plans.combine import ARRIVAL, CombineConfig, audit_series, combine_and_audit as run_combine, validate
-from tapeaudit.session import prepare, table
+from tapeaudit.plans import extract as extract_job
+from tapeaudit.plans import loads
+from tapeaudit.plans import verify as verify_job
+from tapeaudit.plans.combine import ARRIVAL, CombineConfig, audit_series, validate
+from tapeaudit.plans.combine import combine_and_audit as run_combine
+from tapeaudit.session import prepare, scratch_path, table
 from tapeaudit.sinks.files import read_csv_output
 from tapeaudit.sources import archives, exchange_info, inventory, lines, trades
 
@@ -360,9 +365,30 @@ def restore_headers(spark, folder):
     return archives.restore_headers(archives.archive_rows(ab))
 
 
+
+# --- archive jobs that write files ------------------------------------------------
+
+def _run_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of a file-writing job under the shared checkpoint folder."""
+    return scratch_path(spark, f"{job}/{uuid.uuid4().hex}")
+
+
+def verify_archives(spark, folder, checksum_enabled: bool = True):
+    """Verify every held archive, write the status log with totals; return the log rows."""
+    (ab,) = _tables(spark, folder, "archive_blobs")
+    result = verify_job.verify_archives(spark, ab, f"{_run_dir(spark, 'checksum-log')}/log", checksum_enabled)
+    return result.log
+
+
+def extract_archives(spark, folder, overwrite: bool = False):
+    """Extract every monthly bar archive into header-first CSVs; return one row per member."""
+    (ab,) = _tables(spark, folder, "archive_blobs")
+    return extract_job.extract_archives(spark, ab, _run_dir(spark, "extracted"), overwrite=overwrite).members
+
+
 def _todo(*_a, **_k):
     raise NotImplementedError
 
 
-extract_archives = acquire_archives = incremental_combine = ingest_archives = _todo
-stream_issue_counts = stream_checksum_status = verify_archives = _todo
+acquire_archives = incremental_combine = ingest_archives = _todo
+stream_issue_counts = stream_checksum_status = _todo

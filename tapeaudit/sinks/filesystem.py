@@ -10,6 +10,7 @@ under the final name. Works for any URI pyarrow's filesystem layer resolves
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterable
 
@@ -18,7 +19,7 @@ from pyarrow import fs as pafs
 
 def resolve(uri: str) -> tuple[pafs.FileSystem, str]:
     """Filesystem and path for a URI or local path."""
-    if "://" in uri:
+    if re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", uri):
         return pafs.FileSystem.from_uri(uri)
     return pafs.LocalFileSystem(), uri
 

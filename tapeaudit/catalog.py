@@ -390,5 +390,5 @@ def _todo(*_a, **_k):
     raise NotImplementedError
 
 
-acquire_archives = incremental_combine = ingest_archives = _todo
+incremental_combine = _todo
 stream_issue_counts = stream_checksum_status = _todo

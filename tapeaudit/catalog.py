@@ -10,6 +10,7 @@ parameter explicitly.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,10 @@ from tapeaudit.operators import trades as trade_ops
 from tapeaudit.operators.columns import project_typed
 from tapeaudit.operators.sequence import number_in_order
 from tapeaudit.plans import extract as extract_job
+from tapeaudit.plans import incremental
 from tapeaudit.plans import loads
 from tapeaudit.plans import verify as verify_job
-from tapeaudit.plans.combine import ARRIVAL, CombineConfig, audit_series, validate
+from tapeaudit.plans.combine import ARRIVAL, CombineConfig, audit_series, month_range_filter, series_directory, validate
 from tapeaudit.plans.combine import combine_and_audit as run_combine
 from tapeaudit.session import prepare, scratch_path, table
 from tapeaudit.sinks.files import read_csv_output
@@ -386,9 +388,35 @@ def extract_archives(spark, folder, overwrite: bool = False):
     return extract_job.extract_archives(spark, ab, _run_dir(spark, "extracted"), overwrite=overwrite).members
 
 
+def _cutoffs(arrivals: DataFrame, runs: int) -> list:
+    """``runs - 1`` arrival-time cut-offs that split the listed files into steps."""
+    if runs <= 1:
+        return []
+    probs = [i / runs for i in range(1, runs)]
+    row = arrivals.select(F.percentile_approx(F.unix_micros(F.col("modified_at").cast("timestamp")), probs, 10_000).alias("q")).collect()[0]
+    return sorted({datetime.fromtimestamp(us / 1e6, tz=timezone.utc).replace(tzinfo=None) for us in (row["q"] or [])})
+
+
+def incremental_combine(spark, folder, runs: int = 3, config: CombineConfig | None = None):
+    """Combine the default series in several runs as its files arrive; return the final rows.
+
+    Cut-offs split the series' file arrival times into ``runs`` steps (the last
+    takes everything), so later runs see new and late files. The final rows
+    equal one full combine.
+    """
+    kl, ef = _tables(spark, folder, "kline_lines", "extracted_files")
+    config = config or default_config()
+    state = _run_dir(spark, "incremental")
+    directory = series_directory(config.market, config.dataset, config.symbol, config.interval)
+    arrivals = ef.where(month_range_filter(F.col("path"), directory, config.symbol, config.interval, config.start, config.end))
+    result = None
+    for cutoff in _cutoffs(arrivals, runs) + [None]:
+        result = incremental.run_once(spark, kl, ef, config, state, cutoff)
+    return result.rows
+
+
 def _todo(*_a, **_k):
     raise NotImplementedError
 
 
-incremental_combine = _todo
 stream_issue_counts = stream_checksum_status = _todo

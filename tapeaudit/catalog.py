@@ -414,9 +414,3 @@ def incremental_combine(spark, folder, runs: int = 3, config: CombineConfig | No
         result = incremental.run_once(spark, kl, ef, config, state, cutoff)
     return result.rows
 
-
-def _todo(*_a, **_k):
-    raise NotImplementedError
-
-
-stream_issue_counts = stream_checksum_status = _todo

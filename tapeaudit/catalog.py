@@ -414,3 +414,37 @@ def incremental_combine(spark, folder, runs: int = 3, config: CombineConfig | No
         result = incremental.run_once(spark, kl, ef, config, state, cutoff)
     return result.rows
 
+
+
+# --- rejected and unreadable inputs ------------------------------------------------
+
+def archive_errors(spark, folder):
+    """Held archives that cannot be expanded: unreadable bytes or no CSV member, with the reason."""
+    (ab,) = _tables(spark, folder, "archive_blobs")
+    return archives.archive_errors(ab)
+
+
+def rejected_requests(spark, folder):
+    """Download requests refused for an unknown market or a futures-only dataset on spot."""
+    (dr,) = _tables(spark, folder, "download_requests")
+    return manifest.rejected_requests(dr)
+
+
+def invalid_exchange_info(spark, folder):
+    """Stored exchange-info documents whose body is not a valid JSON object."""
+    (ei,) = _tables(spark, folder, "exchange_info")
+    return exchange_info.invalid_documents(ei)
+
+
+def quarantined_trades(spark, folder):
+    """Trade and aggregate-trade lines left out of the typed tables for a wrong field count."""
+    (tl,) = _tables(spark, folder, "trade_lines")
+    plain = trades.quarantined_trades(tl).withColumn("dataset", F.lit("trades"))
+    agg = trades.quarantined_agg_trades(tl).withColumn("dataset", F.lit("aggTrades"))
+    return plain.unionByName(agg).select("dataset", "file_path", "line_no", "n_fields", "text")
+
+
+def unknown_intervals(spark, folder):
+    """Bar series whose interval label is not one of the sixteen published labels."""
+    (kl,) = _tables(spark, folder, "kline_lines")
+    return findings.unknown_interval_series(kl)

@@ -23,8 +23,8 @@ TRADE_NAME = r"(?i)^([^-/]+)-(trades|aggtrades)-([0-9]{4})-(0[1-9]|1[0-2])(-part
 
 
 def base_name(path: Column) -> Column:
-    """The part of a path after its last slash."""
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    """The part of a path after its last slash (the whole path when it has none)."""
+    return F.substring_index(path, "/", -1)
 
 
 def market_of(market_dir: Column) -> Column:

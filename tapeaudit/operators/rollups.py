@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeaudit.operators.audit import SERIES, annotated_bars, issue_ledger_frame, typed_records
+from tapeaudit.functions.paths import bar_file_columns
+from tapeaudit.operators.audit import SERIES, annotated_bars, missing_header, record_checks, typed_records
 from tapeaudit.sources.inventory import bar_files
 from tapeaudit.sources.lines import DEFAULT_CHUNK_ROWS, bar_records
 
@@ -51,39 +52,65 @@ def series_issue_counts(ledger: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
+# Marker counted in the same pass as the findings: one per record read.
+_READ = "__rows_read"
+
+
+def counts_in_one_pass(annotated: DataFrame, extracted_files: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Finding counts per ``keys`` and issue, and rows read per ``keys``, from one aggregation.
+
+    Each record emits its firing checks plus a read marker, so findings and row
+    counts come out of the same map-side-combined aggregate; zero-byte files are
+    counted from the listing. Returns (counts with symbols per group, rows read).
+    """
+    hits = [F.when(F.coalesce(pred, F.lit(False)), F.lit(key)) for key, pred, _ in record_checks()]
+    hits += [F.when(missing_header(), F.lit("missing_or_unexpected_header")), F.lit(_READ)]
+    group = list(dict.fromkeys([*keys, "symbol"]))
+    exploded = annotated.select(*group, F.explode(F.array_compact(F.array(*hits))).alias("issue"))
+    attrs = bar_file_columns(F.col("path"))
+    empty = extracted_files.where(attrs["is_bar_file"] & (F.col("length") == 0)).select(
+        *[attrs[k].alias(k) for k in group], F.lit("empty_file").alias("issue")
+    )
+    per_symbol = (
+        exploded.unionByName(empty)
+        .groupBy(*group, "issue")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    rows = per_symbol.where(F.col("issue") == _READ).groupBy(*keys).agg(F.sum("count").cast("long").alias("rows_read"))
+    counts = (
+        per_symbol.where(F.col("issue") != _READ)
+        .groupBy(*keys, "issue")
+        .agg(F.sum("count").cast("long").alias("count"), F.countDistinct("symbol").cast("long").alias("symbols"))
+    )
+    return counts, rows
+
+
+def _with_pct(counts: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    return (
+        counts.join(rows, keys, "left")
+        .withColumn("rows_read", F.coalesce("rows_read", F.lit(0)).cast("long"))
+        .withColumn("pct", _pct(F.col("count"), F.col("rows_read")))
+    )
+
+
 def audit_all_series(kline_lines: DataFrame, extracted_files: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Issue counts per series and issue key over every bar series at once."""
-    ann = annotated_bars(kline_lines, chunk_rows)
-    ledger = issue_ledger_frame(ann, extracted_files)
-    stats = run_stats_frame(ann, extracted_files)
-    return series_issue_counts(ledger, stats).select(*SERIES, "issue", "count", "rows_read", "pct")
+    counts, rows = counts_in_one_pass(annotated_bars(kline_lines, chunk_rows), extracted_files, SERIES)
+    return _with_pct(counts, rows, SERIES).select(*SERIES, "issue", "count", "rows_read", "pct")
 
 
 def issue_counts(kline_lines: DataFrame, extracted_files: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Count and share per series and issue, ranked within the series by count then issue."""
-    ann = annotated_bars(kline_lines, chunk_rows)
-    counts = series_issue_counts(issue_ledger_frame(ann, extracted_files), run_stats_frame(ann, extracted_files))
+    counts, rows = counts_in_one_pass(annotated_bars(kline_lines, chunk_rows), extracted_files, SERIES)
     rank = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("count"), "issue"))
-    return counts.select(*SERIES, "issue", "count", "pct", rank.cast("int").alias("rank"))
+    return _with_pct(counts, rows, SERIES).select(*SERIES, "issue", "count", "pct", rank.cast("int").alias("rank"))
 
 
 def audit_by_segment(kline_lines: DataFrame, extracted_files: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Issue rates rolled up by market, dataset and interval across symbols."""
     seg = ["market", "dataset", "interval"]
-    ann = annotated_bars(kline_lines, chunk_rows)
-    ledger = issue_ledger_frame(ann, extracted_files)
-    stats = run_stats_frame(ann, extracted_files).groupBy(*seg).agg(F.sum("rows_read").alias("rows_read"))
-    counts = ledger.groupBy(*seg, "issue").agg(
-        F.countDistinct("symbol").alias("symbols"), F.count(F.lit(1)).alias("count")
-    )
-    return (
-        counts.join(stats, seg, "left")
-        .select(
-            *seg, "issue", F.col("symbols").cast("long").alias("symbols"), "count",
-            F.coalesce("rows_read", F.lit(0)).cast("long").alias("rows_read"),
-        )
-        .withColumn("pct", _pct(F.col("count"), F.col("rows_read")))
-    )
+    counts, rows = counts_in_one_pass(annotated_bars(kline_lines, chunk_rows), extracted_files, seg)
+    return _with_pct(counts, rows, seg).select(*seg, "issue", "symbols", "count", "rows_read", "pct")
 
 
 def timestamp_units(kline_lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:

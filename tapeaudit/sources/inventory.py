@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeaudit.functions.paths import base_name, bar_file_columns
-from tapeaudit.sources.lines import DEFAULT_CHUNK_ROWS, bar_path_filter, distinct_lines, with_file_header
+from tapeaudit.sources.lines import DEFAULT_CHUNK_ROWS, bar_lines
 
 INVENTORY_COLUMNS = [
     "path", "market", "dataset", "symbol", "interval", "year", "month", "part",
@@ -27,7 +27,7 @@ def bar_files(extracted_files: DataFrame) -> DataFrame:
 
 def file_line_stats(kline_lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Per bar file: records (distinct lines other than a recognised header) and header state."""
-    lines = with_file_header(distinct_lines(kline_lines, chunk_rows, bar_path_filter()))
+    lines = bar_lines(kline_lines, chunk_rows)
     return lines.groupBy("file_path").agg(
         F.sum((~F.col("is_header")).cast("long")).alias("records"),
         F.max(F.col("is_header")).alias("has_header"),

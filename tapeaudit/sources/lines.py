@@ -49,9 +49,13 @@ def distinct_lines(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, path_
     df = lines.select("file_path", "line_no", "line")
     if path_filter is not None:
         df = df.where(path_filter)
+    # Keys are never null; saying so up front keeps every branch of a plan
+    # reading the same scan, so the shuffle below is shared rather than repeated.
+    df = df.withColumn("chunk", F.floor((F.col("line_no") - 1) / F.lit(chunk_rows))).where(
+        F.col("file_path").isNotNull() & F.col("chunk").isNotNull()
+    )
     return (
-        df.withColumn("chunk", F.floor((F.col("line_no") - 1) / F.lit(chunk_rows)))
-        .repartition(*CHUNK_KEY)
+        df.repartition(*CHUNK_KEY)
         .groupBy("file_path", "chunk", "line_no")
         .agg(F.min("line").alias("line"))
     )
@@ -61,43 +65,77 @@ def bar_path_filter() -> Column:
     return bar_file_columns(F.col("file_path"))["is_bar_file"]
 
 
-def with_file_header(lines: DataFrame) -> DataFrame:
-    """Add ``text`` (cleaned line), ``is_header`` and the file-level ``has_header``.
+# Attributes every slice row carries: its series and its file's place in arrival order.
+FILE_ATTRS = ["market", "dataset", "symbol", "interval", "year", "month", "part", "file_name"]
+
+
+def bar_lines(kline_lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, path_filter: Column | None = None) -> DataFrame:
+    """Every distinct line of bar files, cleaned and split, header lines still included.
+
+    Columns: file_path, chunk, line_no, line, text, is_header, n_fields,
+    malformed, fields, plus the series and arrival attributes of the path.
+    """
+    flt = bar_path_filter() if path_filter is None else (bar_path_filter() & path_filter)
+    df = distinct_lines(kline_lines, chunk_rows, flt)
+    text = clean_text(F.col("line"), F.col("line_no"))
+    attrs = bar_file_columns(F.col("file_path"))
+    return df.select(
+        "file_path", "chunk", "line_no", "line", text.alias("text"),
+        *[attrs[k].alias(k) for k in FILE_ATTRS],
+    ).select(
+        "*",
+        ((F.col("line_no") == 1) & (F.col("text") == F.lit(BAR_HEADER))).alias("is_header"),
+        field_count(F.col("text")).alias("n_fields"),
+        split_fields(F.col("text")).alias("fields"),
+    ).withColumn("malformed", F.col("n_fields") != 12)
+
+
+def slice_table(lines: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+    """One row per (file_path, chunk) slice: its file's header state and first line number.
+
+    ``has_header`` and ``file_first_line`` are file-level facts known to one slice
+    each; windows over this small table spread them to every slice of the file.
+    ``extra`` adds named per-slice aggregates (for example a slice's last value).
+    """
+    aggs = [
+        F.max(F.col("is_header").cast("int")).alias("_hdr"),
+        F.min("line_no").alias("_first"),
+        *[expr.alias(name) for name, expr in (extra or {}).items()],
+    ]
+    per_file = Window.partitionBy("file_path")
+    return (
+        lines.groupBy(*CHUNK_KEY, *FILE_ATTRS)
+        .agg(*aggs)
+        .withColumn("has_header", F.max("_hdr").over(per_file) == 1)
+        .withColumn("file_first_line", F.min("_first").over(per_file))
+        .drop("_hdr", "_first")
+    )
+
+
+def attach_slices(lines: DataFrame, slices: DataFrame, columns: list[str]) -> DataFrame:
+    """Join slice-level ``columns`` back to the lines and turn lines into records.
 
-    ``has_header`` is known only to the chunk holding line 1; a per-chunk table
-    spreads it to the file's other chunks and is joined back on the chunk key.
+    The slice side is small and is repartitioned on the slice key, so the lines,
+    already hash-partitioned by that key, are not shuffled again. Recognised
+    header lines are dropped and ``row_no`` counts from the first record.
     """
-    df = lines.withColumn("text", clean_text(F.col("line"), F.col("line_no")))
-    df = df.withColumn("is_header", (F.col("line_no") == 1) & (F.col("text") == F.lit(BAR_HEADER)))
-    chunks = (
-        df.groupBy(*CHUNK_KEY)
-        .agg(F.max(F.col("is_header").cast("int")).alias("hdr"))
-        .withColumn("has_header", F.max("hdr").over(Window.partitionBy("file_path")) == 1)
-        .drop("hdr")
-        .repartition(*CHUNK_KEY)
+    side = slices.select(*CHUNK_KEY, "has_header", "file_first_line", *columns).repartition(*CHUNK_KEY)
+    return (
+        lines.join(side, CHUNK_KEY)
+        .where(~F.col("is_header"))
+        .withColumn("row_no", F.col("line_no") - F.col("has_header").cast("long"))
     )
-    return df.join(chunks, CHUNK_KEY)
 
 
 def bar_records(kline_lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, path_filter: Column | None = None) -> DataFrame:
     """All records of bar files: every line that is not a recognised header.
 
-    Columns: file_path, chunk, line_no, row_no, has_header, text, n_fields,
-    malformed, fields, plus the series and arrival attributes of the path.
+    Columns: file_path, chunk, line_no, row_no, has_header, file_first_line,
+    text, n_fields, malformed, fields, plus the series and arrival attributes of
+    the path.
     """
-    flt = bar_path_filter() if path_filter is None else (bar_path_filter() & path_filter)
-    df = with_file_header(distinct_lines(kline_lines, chunk_rows, flt))
-    df = df.where(~F.col("is_header"))
-    df = (
-        df.withColumn("row_no", F.col("line_no") - F.col("has_header").cast("long"))
-        .withColumn("n_fields", field_count(F.col("text")))
-        .withColumn("malformed", F.col("n_fields") != 12)
-        .withColumn("fields", split_fields(F.col("text")))
-    )
-    for key, expr in bar_file_columns(F.col("file_path")).items():
-        if key != "is_bar_file":
-            df = df.withColumn(key, expr)
-    return df
+    lines = bar_lines(kline_lines, chunk_rows, path_filter)
+    return attach_slices(lines, slice_table(lines), [])
 
 
 def field_columns(fields: Column | None = None) -> list[Column]:

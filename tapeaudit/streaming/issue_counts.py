@@ -24,6 +24,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -67,11 +69,14 @@ def _bucket(path_col) -> F.Column:
     return F.pmod(F.xxhash64(path_col), F.lit(BUCKETS)).cast("int")
 
 
-def file_summaries(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> tuple[DataFrame, DataFrame]:
-    """Per-file issue counts (deltas inside each file) and per-file edge rows for whole files."""
-    records = typed_records(bar_records(lines, chunk_rows))
-    annotated = with_open_deltas(records, [*SERIES, "file_path"])
-    no_listing = lines.sparkSession.createDataFrame([], "path string, length long")
+def annotate_files(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Typed records of whole files with open-time deltas taken inside each file."""
+    return with_open_deltas(typed_records(bar_records(lines, chunk_rows)), [*SERIES, "file_path"])
+
+
+def file_summaries(annotated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-file issue counts and per-file edge rows from annotated records of whole files."""
+    no_listing = annotated.sparkSession.createDataFrame([], "path string, length long")
     ledger = issue_ledger_frame(annotated, no_listing)
     counts = ledger.groupBy(*SERIES, "file_path", "issue").agg(F.count(F.lit(1)).alias("count"))
     valid_pos = F.when(~F.col("malformed") & F.col("open_us").isNotNull(), F.col("line_no"))
@@ -148,10 +153,15 @@ def _handler(state: StreamState, extracted_files: DataFrame, chunk_rows: int):
             .join(touched.select("file_path"), "file_path", "left_semi")
             .select("file_path", "line_no", "line")
         )
-        counts, edges = file_summaries(stored, chunk_rows)
-        # The batch id is the folder's partition value, read back as column ``batch``.
-        counts.write.mode("overwrite").parquet(f"{state.file_counts}/batch={batch_id}")
-        edges.write.mode("overwrite").parquet(f"{state.file_edges}/batch={batch_id}")
+        # A micro-batch's touched files are bounded; both summaries read them once.
+        annotated = annotate_files(stored, chunk_rows).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            counts, edges = file_summaries(annotated)
+            # The batch id is the folder's partition value, read back as column ``batch``.
+            counts.write.mode("overwrite").parquet(f"{state.file_counts}/batch={batch_id}")
+            edges.write.mode("overwrite").parquet(f"{state.file_edges}/batch={batch_id}")
+        finally:
+            annotated.unpersist()
         totals_from_state(spark, state, extracted_files).write.mode("overwrite").parquet(state.totals)
 
     return handle

@@ -79,8 +79,8 @@ def committed_records(spark: SparkSession, state_dir: str) -> DataFrame:
     """Typed records of committed runs only (an interrupted run's records are skipped)."""
     runs = committed_files(spark, state_dir).select("run").distinct()
     records = _read_or_empty(spark, f"{state_dir}/records", "run string, file_path string")
-    # The run list is one row per run, far smaller than the records.
-    return records.join(F.broadcast(runs), "run").drop("run")
+    # The run list is one row per run; the planner broadcasts it by its measured size.
+    return records.join(runs, "run").drop("run")
 
 
 def run_once(

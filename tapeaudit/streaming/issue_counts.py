@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapeaudit.functions.paths import bar_file_columns
-from tapeaudit.operators.audit import FILE_ORDER, SERIES, issue_ledger_frame, record_findings, typed_records, with_open_deltas
+from tapeaudit.operators.audit import SERIES, issue_ledger_frame, record_findings, typed_records, with_open_deltas
 from tapeaudit.session import prepare
 from tapeaudit.sources.lines import DEFAULT_CHUNK_ROWS, bar_records
 

@@ -5,10 +5,11 @@ Each micro-batch of landed lines is handled by ``foreachBatch``:
 1. The batch's lines are stored under ``lines/batch=<id>/bucket=<b>/``, the
    bucket being a hash of the file path, so later batches can read back one
    file's lines by partition pruning instead of scanning everything.
-2. Every file the batch touched is re-audited whole, from all of its stored
+2. Every file the batch touched is audited whole: a file landing for the first
+   time from the batch's own lines, a file seen before from all of its stored
    lines (a file's lines may land over several batches, repeated deliveries
-   included): per-file issue counts with deltas taken inside the file, and a
-   per-file edge row (first and last valid open time, step, rows read).
+   included). The result is per-file issue counts with deltas taken inside the
+   file, and a per-file edge row (first and last valid open time, step, rows read).
 3. Deltas across files are rebuilt from the edge table alone, one row per file:
    each file's first valid open time against the last valid open time of the
    nearest earlier file of its series in arrival order. A late file that
@@ -30,9 +31,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapeaudit.functions.paths import bar_file_columns
-from tapeaudit.operators.audit import SERIES, issue_ledger_frame, record_findings, typed_records, with_open_deltas
+from tapeaudit.operators.audit import SERIES, annotated_bars, issue_ledger_frame, record_findings
 from tapeaudit.session import prepare
-from tapeaudit.sources.lines import DEFAULT_CHUNK_ROWS, bar_records
+from tapeaudit.sources.lines import DEFAULT_CHUNK_ROWS
 
 BUCKETS = 256
 FILE_KEY = [*SERIES, "year", "month", "part", "file_name", "file_path"]
@@ -71,7 +72,7 @@ def _bucket(path_col) -> F.Column:
 
 def annotate_files(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Typed records of whole files with open-time deltas taken inside each file."""
-    return with_open_deltas(typed_records(bar_records(lines, chunk_rows)), [*SERIES, "file_path"])
+    return annotated_bars(lines, chunk_rows, sequence=[*SERIES, "file_path"])
 
 
 def file_summaries(annotated: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -138,23 +139,38 @@ def totals_from_state(spark: SparkSession, state: StreamState, extracted_files:
     )
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def _handler(state: StreamState, extracted_files: DataFrame, chunk_rows: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         landed = batch.select("file_path", "line_no", "line").withColumn("bucket", _bucket(F.col("file_path")))
         landed.write.mode("overwrite").partitionBy("bucket").parquet(f"{state.lines}/batch={batch_id}")
-        touched = spark.read.parquet(f"{state.lines}/batch={batch_id}").select("file_path", "bucket").distinct()
-        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]  # at most BUCKETS ints
-        if not buckets:
-            return
-        stored = (
-            spark.read.parquet(state.lines)
-            .where(F.col("bucket").isin(buckets))
-            .join(touched.select("file_path"), "file_path", "left_semi")
-            .select("file_path", "line_no", "line")
+        mine = spark.read.parquet(f"{state.lines}/batch={batch_id}")
+        touched = mine.select("file_path", "bucket").distinct()
+        # Files seen by an earlier batch are re-read whole from stored lines; a file
+        # landing for the first time is audited from this batch's lines alone.
+        seen = (
+            spark.read.parquet(state.file_edges).where(F.col("batch") != batch_id).select("file_path").distinct()
+            if _exists(spark, state.file_edges)
+            else spark.createDataFrame([], "file_path string")
         )
+        again = touched.join(seen, "file_path", "left_semi")
+        buckets = [r["bucket"] for r in again.select("bucket").distinct().collect()]  # at most BUCKETS ints
+        lines = mine.join(again.select("file_path"), "file_path", "left_anti").select("file_path", "line_no", "line")
+        if buckets:
+            stored = (
+                spark.read.parquet(state.lines)
+                .where(F.col("bucket").isin(buckets))
+                .join(again.select("file_path"), "file_path", "left_semi")
+                .select("file_path", "line_no", "line")
+            )
+            lines = lines.unionByName(stored)
         # A micro-batch's touched files are bounded; both summaries read them once.
-        annotated = annotate_files(stored, chunk_rows).persist(StorageLevel.MEMORY_AND_DISK)
+        annotated = annotate_files(lines, chunk_rows).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             counts, edges = file_summaries(annotated)
             # The batch id is the folder's partition value, read back as column ``batch``.

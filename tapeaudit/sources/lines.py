@@ -1,12 +1,13 @@
 """Scan landed bar lines into numbered records with provenance.
 
-Layout at scale: the line table is shuffled exactly once, hash-partitioned by
-``(file_path, chunk)`` where ``chunk`` is a fixed-size block of line numbers. A hot
-file (or a hot series made of many files) is therefore spread over many tasks, and
-every later per-record step (dedupe, header removal, within-chunk windows) runs
-inside that one partitioning. File-level facts such as "line 1 was a header" travel
-through a small per-chunk table that is co-partitioned with the records, so joining
-it back never reshuffles the records.
+Layout at scale: exact copies of a line are first collapsed map-side, then the
+distinct lines are hash-partitioned by ``(file_path, chunk)`` where ``chunk`` is
+a fixed-size block of line numbers. A hot file (or a hot series made of many
+files) is therefore spread over many tasks, and every later per-record step
+(header removal, typing, within-chunk windows) runs inside that one
+partitioning. File-level facts such as "line 1 was a header" travel through a
+small per-chunk table that is co-partitioned with the records, so joining it
+back never reshuffles the records.
 """
 
 from __future__ import annotations
@@ -43,19 +44,24 @@ def split_fields(text: Column) -> Column:
 def distinct_lines(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, path_filter: Column | None = None) -> DataFrame:
     """One row per (file_path, line_no), hash-partitioned by (file_path, chunk).
 
-    A line delivered twice counts once. ``path_filter`` (an expression on
-    ``file_path``) is applied before the shuffle so it reaches the Parquet scan.
+    A line delivered twice counts once (the smallest text when copies differ).
+    ``path_filter`` (an expression on ``file_path``) is applied before any
+    shuffle so it reaches the Parquet scan. Exact copies are collapsed by a
+    keys-only aggregate that combines inside each map task before its shuffle,
+    so even a line delivered millions of times sends at most one copy per task
+    onward and never floods the task that owns its file.
     """
     df = lines.select("file_path", "line_no", "line")
     if path_filter is not None:
         df = df.where(path_filter)
     # Keys are never null; saying so up front keeps every branch of a plan
-    # reading the same scan, so the shuffle below is shared rather than repeated.
+    # reading the same scan, so the shuffles below are shared rather than repeated.
     df = df.withColumn("chunk", F.floor((F.col("line_no") - 1) / F.lit(chunk_rows))).where(
         F.col("file_path").isNotNull() & F.col("chunk").isNotNull()
     )
     return (
-        df.repartition(*CHUNK_KEY)
+        df.distinct()
+        .repartition(*CHUNK_KEY)
         .groupBy("file_path", "chunk", "line_no")
         .agg(F.min("line").alias("line"))
     )

@@ -30,7 +30,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and durable job state.
 
     Uses ``spark.checkpoint.dir`` as the cluster sets it. Only when it is unset
-    (a local test session) a fresh folder is taken and registered.
+    in a local session (tests, a laptop) a fresh folder is taken and registered;
+    on a cluster an unset setting is an error, since executors and the driver
+    must share the folder.
     """
     sc = spark.sparkContext
     configured = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
@@ -38,6 +40,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured
+    if not sc.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder on shared storage")
     path = tempfile.mkdtemp(prefix="tapeaudit-ckpt-")
     sc.setCheckpointDir(path)
     return sc.getCheckpointDir() or path

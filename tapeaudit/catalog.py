@@ -23,16 +23,21 @@ from tapeaudit.plans import extract as extract_job
 from tapeaudit.plans import incremental
 from tapeaudit.plans import loads
 from tapeaudit.plans import verify as verify_job
-from tapeaudit.plans.combine import ARRIVAL, CombineConfig, audit_series, month_range_filter, series_directory, validate
+from tapeaudit.plans.combine import (
+    ARRIVAL,
+    DEFAULT_MONTHS,
+    DEFAULT_SERIES,
+    CombineConfig,
+    audit_series,
+    month_range_filter,
+    series_directory,
+    validate,
+)
 from tapeaudit.plans.combine import combine_and_audit as run_combine
 from tapeaudit.session import prepare, scratch_path, table
 from tapeaudit.sinks.files import read_csv_output
 from tapeaudit.sources import archives, exchange_info, inventory, lines, trades
 
-# The series a single-series run uses when none is named: the archive's busiest
-# spot series over the whole landed period.
-DEFAULT_SERIES = {"market": "spot", "dataset": "klines", "symbol": "QZARUSDT", "interval": "1s"}
-DEFAULT_MONTHS = ("2024-10", "2025-03")
 
 
 def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

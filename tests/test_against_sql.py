@@ -8,6 +8,7 @@ from compare import compare, duckdb_over
 from conftest import data_dir
 from tapeaudit import catalog
 from tapeaudit.operators import archive_sql, audit_sql, trade_sql
+from tapeaudit.plans import combine_sql
 
 TABLES = ["kline_lines", "trade_lines", "extracted_files", "archive_blobs", "exchange_info", "download_requests", "replacement_log"]
 
@@ -64,3 +65,19 @@ def test_query_matches_sql(spark, folder, query, sql):
     con = duckdb_over(folder, TABLES)
     ok, message = compare(query(spark, folder), con, sql)
     assert ok, message
+
+
+SERIES_PAIRS = [
+    (catalog.combine_and_audit, combine_sql.COMBINED_ROWS_SQL),
+    (catalog.select_columns, combine_sql.KEEP_OPEN_TIME_AND_OPEN_SQL),
+    (catalog.rename_columns, combine_sql.RENAMED_OPEN_TIME_SQL),
+    (catalog.to_utc, combine_sql.UTC_OPEN_TIME_SQL),
+    (catalog.typed_bars, combine_sql.TYPED_BARS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", SERIES_PAIRS, ids=[q.__name__ for q, _ in SERIES_PAIRS])
+def test_series_query_matches_sql(spark, folder, query, sql):
+    con = duckdb_over(folder, TABLES)
+    ok, message = compare(query(spark, folder), con, sql)
+    assert ok, message

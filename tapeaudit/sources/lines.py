@@ -71,24 +71,31 @@ def bar_path_filter() -> Column:
     return bar_file_columns(F.col("file_path"))["is_bar_file"]
 
 
+def csv_under_extracted() -> Column:
+    """A cheap per-line test (prefix and suffix) that keeps every bar file's lines.
+
+    The exact bar-file test runs once per slice in :func:`slice_table`; this one
+    only keeps other files' lines out of the shuffle.
+    """
+    return F.col("file_path").startswith("extracted/") & F.lower(F.col("file_path")).endswith(".csv")
+
+
 # Attributes every slice row carries: its series and its file's place in arrival order.
 FILE_ATTRS = ["market", "dataset", "symbol", "interval", "year", "month", "part", "file_name"]
 
 
 def bar_lines(kline_lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, path_filter: Column | None = None) -> DataFrame:
-    """Every distinct line of bar files, cleaned and split, header lines still included.
+    """Every distinct line of candidate bar files, cleaned and split, header lines included.
 
     Columns: file_path, chunk, line_no, line, text, is_header, n_fields,
-    malformed, fields, plus the series and arrival attributes of the path.
+    malformed, fields. Whether a file is a bar file, and its series and arrival
+    attributes, are decided per slice by :func:`slice_table` and joined back by
+    :func:`attach_slices`, so no path regex runs per line.
     """
-    flt = bar_path_filter() if path_filter is None else (bar_path_filter() & path_filter)
+    flt = csv_under_extracted() if path_filter is None else (csv_under_extracted() & path_filter)
     df = distinct_lines(kline_lines, chunk_rows, flt)
     text = clean_text(F.col("line"), F.col("line_no"))
-    attrs = bar_file_columns(F.col("file_path"))
-    return df.select(
-        "file_path", "chunk", "line_no", "line", text.alias("text"),
-        *[attrs[k].alias(k) for k in FILE_ATTRS],
-    ).select(
+    return df.select("file_path", "chunk", "line_no", "line", text.alias("text")).select(
         "*",
         ((F.col("line_no") == 1) & (F.col("text") == F.lit(BAR_HEADER))).alias("is_header"),
         field_count(F.col("text")).alias("n_fields"),
@@ -97,21 +104,25 @@ def bar_lines(kline_lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, path
 
 
 def slice_table(lines: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
-    """One row per (file_path, chunk) slice: its file's header state and first line number.
+    """One row per (file_path, chunk) slice of a bar file, with the file's attributes.
 
-    ``has_header`` and ``file_first_line`` are file-level facts known to one slice
-    each; windows over this small table spread them to every slice of the file.
-    ``extra`` adds named per-slice aggregates (for example a slice's last value).
+    Slices of files that are not bar files are dropped here. ``has_header`` and
+    ``file_first_line`` are file-level facts known to one slice each; windows over
+    this small table spread them to every slice of the file. ``extra`` adds named
+    per-slice aggregates (for example a slice's last value).
     """
     aggs = [
         F.max(F.col("is_header").cast("int")).alias("_hdr"),
         F.min("line_no").alias("_first"),
         *[expr.alias(name) for name, expr in (extra or {}).items()],
     ]
+    attrs = bar_file_columns(F.col("file_path"))
     per_file = Window.partitionBy("file_path")
     return (
-        lines.groupBy(*CHUNK_KEY, *FILE_ATTRS)
+        lines.groupBy(*CHUNK_KEY)
         .agg(*aggs)
+        .where(attrs["is_bar_file"])
+        .select("*", *[attrs[k].alias(k) for k in FILE_ATTRS])
         .withColumn("has_header", F.max("_hdr").over(per_file) == 1)
         .withColumn("file_first_line", F.min("_first").over(per_file))
         .drop("_hdr", "_first")
@@ -119,13 +130,15 @@ def slice_table(lines: DataFrame, extra: dict[str, Column] | None = None) -> Dat
 
 
 def attach_slices(lines: DataFrame, slices: DataFrame, columns: list[str]) -> DataFrame:
-    """Join slice-level ``columns`` back to the lines and turn lines into records.
+    """Join slice-level facts back to the lines and turn lines into records.
 
-    The slice side is small and is repartitioned on the slice key, so the lines,
-    already hash-partitioned by that key, are not shuffled again. Recognised
-    header lines are dropped and ``row_no`` counts from the first record.
+    Adds the file attributes, ``has_header``, ``file_first_line`` and ``columns``;
+    lines of non-bar files find no slice and drop out. The slice side is small and
+    is repartitioned on the slice key, so the lines, already hash-partitioned by
+    that key, are not shuffled again. Recognised header lines are dropped and
+    ``row_no`` counts from the first record.
     """
-    side = slices.select(*CHUNK_KEY, "has_header", "file_first_line", *columns).repartition(*CHUNK_KEY)
+    side = slices.select(*CHUNK_KEY, *FILE_ATTRS, "has_header", "file_first_line", *columns).repartition(*CHUNK_KEY)
     return (
         lines.join(side, CHUNK_KEY)
         .where(~F.col("is_header"))

@@ -9,6 +9,7 @@ from conftest import data_dir
 from tapeaudit import catalog
 from tapeaudit.operators import archive_sql, audit_sql, trade_sql
 from tapeaudit.plans import combine_sql
+from tapeaudit.sources import selection_sql
 
 TABLES = ["kline_lines", "trade_lines", "extracted_files", "archive_blobs", "exchange_info", "download_requests", "replacement_log"]
 
@@ -73,6 +74,8 @@ SERIES_PAIRS = [
     (catalog.rename_columns, combine_sql.RENAMED_OPEN_TIME_SQL),
     (catalog.to_utc, combine_sql.UTC_OPEN_TIME_SQL),
     (catalog.typed_bars, combine_sql.TYPED_BARS_SQL),
+    (catalog.select_month_range, selection_sql.SELECT_MONTH_RANGE_SQL),
+    (catalog.concat_bars, selection_sql.CONCAT_BARS_SQL),
 ]
 
 

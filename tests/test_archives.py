@@ -142,3 +142,54 @@ def test_trade_id_gaps_in_file_order(spark):
     tl = spark.createDataFrame(lines, "file_path string, line_no long, line string, loaded_at timestamp_ntz")
     got = sorted((r["line_no"], r["kind"], r["delta"], r["missing"]) for r in trade_ops.trade_id_gaps(trade_src.load_trades(tl)).collect())
     assert got == [(3, "gap", 2, 1), (4, "repeat", 0, 0), (5, "decrease", -1, 0), (7, "gap", 2, 1)]
+
+
+def test_archive_errors_name_the_reason(spark):
+    import io
+    import zipfile
+
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("readme.txt", "no csv here")
+    good = io.BytesIO()
+    with zipfile.ZipFile(good, "w") as zf:
+        zf.writestr("A.CSV", "1,2\n")
+    from tapeaudit.sources import archives
+
+    blobs = _blobs(spark, [(D + "X-1h-2025-01.zip", buf.getvalue()), (D + "Y-1h-2025-01.zip", b"\x00\x01broken"),
+                           (D + "Z-1h-2025-01.zip", good.getvalue())])
+    got = {r["archive"].rsplit("/", 1)[1]: r["error"] for r in archives.archive_errors(blobs).collect()}
+    assert got == {"X-1h-2025-01.zip": "archive has no CSV member", "Y-1h-2025-01.zip": "unreadable archive: BadZipFile"}
+    rows = archives.archive_rows(blobs).collect()
+    assert [(r["member"], r["part"], r["line_no"], r["line"]) for r in rows] == [("A.CSV", 1, 1, "1,2")]
+
+
+def test_quarantined_trade_lines_have_the_wrong_field_count(spark):
+    spot = "extracted/spot/trades/QQQUSDT/QQQUSDT-trades-2025-01.csv"
+    um = "extracted/futures/um/trades/QQQUSDT/QQQUSDT-trades-2025-01.csv"
+    lines = [
+        (spot, 1, "1,1.5,2,3,1736000000000,True,True", WHEN),
+        (spot, 2, "2,1.5,2,3,1736000000000,True", WHEN),
+        (spot, 3, "", WHEN),
+        (um, 1, "id,price,qty,quote_qty,time,is_buyer_maker", WHEN),
+        (um, 2, "5,1.5,2,3,1736000000000,true", WHEN),
+        (um, 3, "6,1.5,2,3,1736000000000,true,true", WHEN),
+    ]
+    tl = spark.createDataFrame(lines, "file_path string, line_no long, line string, loaded_at timestamp_ntz")
+    bad = sorted((r["file_path"].split("/")[1], r["line_no"], r["n_fields"]) for r in trade_src.quarantined_trades(tl).collect())
+    assert bad == [("futures", 3, 7), ("spot", 2, 6), ("spot", 3, 0)]
+    good = sorted((r["market"], r["trade_id"], r["is_best_match"]) for r in trade_src.load_trades(tl).collect())
+    assert good == [("spot", 1, True), ("um", 5, None)]
+
+
+def test_unknown_interval_labels_are_reported_not_returned(spark):
+    from bars import B, HEADER, bar
+    from conftest import landed_tables
+    from tapeaudit.operators import findings
+
+    kl, _ = landed_tables(spark, {
+        "extracted/spot/klines/AAAUSDT/2m/AAAUSDT-2m-2025-01.csv": [HEADER, bar(B)],
+        "extracted/spot/klines/AAAUSDT/1h/AAAUSDT-1h-2025-01.csv": [HEADER, bar(B)],
+    })
+    assert [(r["interval"], r["step_us"]) for r in findings.attach_step(kl).collect()] == [("1h", 3_600_000_000)]
+    assert [r["interval"] for r in findings.unknown_interval_series(kl).collect()] == ["2m"]

@@ -39,7 +39,6 @@ from tapeaudit.sinks.files import read_csv_output
 from tapeaudit.sources import archives, exchange_info, inventory, lines, trades
 
 
-
 def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     prepare(spark)
     return [table(spark, folder, n) for n in names]
@@ -228,34 +227,35 @@ def typed_bars(spark, folder):
 def combine_and_audit(spark, folder, config: CombineConfig | None = None):
     """Run the combine job (writes Parquet output and a report); return its typed rows."""
     kl, ef = _tables(spark, folder, "kline_lines", "extracted_files")
-    result = run_combine(spark, kl, ef, config or default_config())
+    result = run_combine(spark, kl, ef, config or default_config(output_dir=_run_dir(spark, "combined")))
     return result.rows.select("file_name", "row_no", *[c for c in result.rows.columns if c not in ARRIVAL])
 
 
-def _sink_config(fmt: str) -> CombineConfig:
+def _sink_config(spark, fmt: str) -> CombineConfig:
     return default_config(
-        output_format=fmt, keep=["Open time", "Open"], renames={"Open time": "Datetime"}, utc_columns=["Datetime"]
+        output_format=fmt, keep=["Open time", "Open"], renames={"Open time": "Datetime"}, utc_columns=["Datetime"],
+        output_dir=_run_dir(spark, "combined"),
     )
 
 
 def write_csv(spark, folder):
     """Write the default series as one-header CSV; return the output read back."""
     kl, ef = _tables(spark, folder, "kline_lines", "extracted_files")
-    result = run_combine(spark, kl, ef, _sink_config("csv"))
+    result = run_combine(spark, kl, ef, _sink_config(spark, "csv"))
     return read_csv_output(spark, result.output_path, [c.name for c in result.spec])
 
 
 def write_parquet(spark, folder):
     """Write the default series as typed Parquet; return the output read back."""
     kl, ef = _tables(spark, folder, "kline_lines", "extracted_files")
-    result = run_combine(spark, kl, ef, _sink_config("parquet"))
+    result = run_combine(spark, kl, ef, _sink_config(spark, "parquet"))
     return spark.read.parquet(result.output_path)
 
 
 def integrity_report(spark, folder):
     """Write the default series' integrity report; return its lines."""
     kl, ef = _tables(spark, folder, "kline_lines", "extracted_files")
-    result = run_combine(spark, kl, ef, default_config())
+    result = run_combine(spark, kl, ef, default_config(output_dir=_run_dir(spark, "combined")))
     return spark.read.text(result.report_path).withColumnRenamed("value", "line")
 
 

@@ -54,3 +54,14 @@ SELECT open_time, open, high, low, close, volume, close_time, quote_volume, trad
   taker_base_volume, taker_quote_volume, ignore
 FROM rows
 """
+
+# CSV text of the default sink run: UTC time text of Open time, original Open text.
+CSV_TEXT_SQL = _SERIES_ROWS + f"""
+SELECT CASE
+    WHEN open_us IS NULL OR open_us NOT BETWEEN -{MAX_UTC_MICROS} AND {MAX_UTC_MICROS} THEN ''
+    WHEN open_us % 1000000 = 0 THEN strftime(make_timestamp(open_us), '%Y-%m-%d %H:%M:%S') || '+00:00'
+    ELSE strftime(make_timestamp(open_us), '%Y-%m-%d %H:%M:%S') || '.' || lpad(CAST(open_us % 1000000 AS VARCHAR), 6, '0') || '+00:00'
+  END AS "Datetime",
+  raw_open AS "Open"
+FROM rows
+"""

@@ -57,7 +57,10 @@ def write_ordered_csv(
 
 
 def read_csv_output(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read back a folder written by :func:`write_ordered_csv` as string columns."""
+    """Read back a folder written by :func:`write_ordered_csv` as string columns.
+
+    Cells are text, so an empty cell reads back as the empty string.
+    """
     schema = ", ".join(f"`{c}` string" for c in columns)
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -68,10 +71,10 @@ def read_csv_output(spark: SparkSession, path: str, columns: list[str]) -> DataF
     )
     opts = {k: v for k, v in CSV_OPTIONS.items() if k not in ("header", "lineSep")}
     first = spark.read.options(**opts).option("header", "true").schema(schema).csv(parts[0])
-    if len(parts) == 1:
-        return first
-    rest = spark.read.options(**opts).option("header", "false").schema(schema).csv(parts[1:])
-    return first.unionByName(rest)
+    if len(parts) > 1:
+        rest = spark.read.options(**opts).option("header", "false").schema(schema).csv(parts[1:])
+        first = first.unionByName(rest)
+    return first.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns])
 
 
 def write_ordered_parquet(

@@ -74,6 +74,8 @@ SERIES_PAIRS = [
     (catalog.rename_columns, combine_sql.RENAMED_OPEN_TIME_SQL),
     (catalog.to_utc, combine_sql.UTC_OPEN_TIME_SQL),
     (catalog.typed_bars, combine_sql.TYPED_BARS_SQL),
+    (catalog.write_csv, combine_sql.CSV_TEXT_SQL),
+    (catalog.write_parquet, combine_sql.UTC_OPEN_TIME_SQL),
     (catalog.select_month_range, selection_sql.SELECT_MONTH_RANGE_SQL),
     (catalog.concat_bars, selection_sql.CONCAT_BARS_SQL),
 ]

@@ -26,6 +26,7 @@ D = "data/spot/monthly/klines/ABCUSDT/1h/"
 
 
 def test_six_statuses_and_five_totals(spark):
+    # Made-up archive bytes and sidecars, some deliberately wrong.
     body = b"PK fake archive bytes"
     items = [
         (D + "A-1h-2025-01.zip", b""),
@@ -58,6 +59,7 @@ def test_six_statuses_and_five_totals(spark):
 
 
 def test_replacement_log_classes(spark):
+    # Made-up archives and replacement-log entries.
     agg = "data/spot/monthly/aggTrades/XYZUSDT/"
     old, new, other = b"old bytes", b"new bytes", b"other bytes"
     blobs = _blobs(spark, [
@@ -108,6 +110,7 @@ REQUEST = (
 
 
 def test_manifests(spark):
+    # Made-up exchange-info document and download requests.
     ei = _exchange_info(spark, [("spot", '{"symbols": [{"symbol": "AAAUSDT"}, {"symbol": "bbbusdt"}]}')])
     at = datetime(2025, 3, 10, 12)
     reqs = spark.createDataFrame([
@@ -133,6 +136,7 @@ def test_manifests(spark):
 
 
 def test_trade_id_gaps_in_file_order(spark):
+    # Made-up trade lines.
     path = "extracted/spot/trades/QQQUSDT/QQQUSDT-trades-2025-01.csv"
     ids = [10, 11, 13, 13, 12, None, 14]
     lines = [
@@ -145,6 +149,7 @@ def test_trade_id_gaps_in_file_order(spark):
 
 
 def test_archive_errors_name_the_reason(spark):
+    # Made-up archives: one without a CSV member, one deliberately corrupted.
     import io
     import zipfile
 
@@ -165,6 +170,7 @@ def test_archive_errors_name_the_reason(spark):
 
 
 def test_quarantined_trade_lines_have_the_wrong_field_count(spark):
+    # Made-up trade lines, two with the wrong field count.
     spot = "extracted/spot/trades/QQQUSDT/QQQUSDT-trades-2025-01.csv"
     um = "extracted/futures/um/trades/QQQUSDT/QQQUSDT-trades-2025-01.csv"
     lines = [

@@ -1,4 +1,4 @@
-"""One small series per case, each with a header and interval 1s unless stated.
+"""One small made-up series per case, each with a header and interval 1s unless stated.
 
 Together with the scenario tests these cover all 23 issue keys and their near misses.
 """

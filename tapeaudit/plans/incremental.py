@@ -98,7 +98,10 @@ def run_once(
     directory = series_directory(config.market, config.dataset, config.symbol, config.interval)
     in_series = month_range_filter(F.col("path"), directory, config.symbol, config.interval, config.start, config.end)
     arrived = extracted_files.where(in_series)
-    lines = kline_lines
+    # The series predicate reaches the scan, so only this series' lines are ever read.
+    lines = kline_lines.where(
+        month_range_filter(F.col("file_path"), directory, config.symbol, config.interval, config.start, config.end)
+    )
     if cutoff is not None:
         arrived = arrived.where(landed_by("modified_at", cutoff))
         lines = lines.where(landed_by("loaded_at", cutoff))

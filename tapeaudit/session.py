@@ -23,9 +23,26 @@ def prepare(spark: SparkSession) -> SparkSession:
     for key, value in REQUIRED_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    _local_workers_import_package(spark)
     return spark
 
 
+def _local_workers_import_package(spark: SparkSession) -> None:
+    """In local mode, let Python workers import this package from where the driver does.
+
+    Local workers run on the driver's machine, so the package folder is valid
+    for them too. On a cluster the package is shipped with ``--py-files`` or
+    installed on the executors instead.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    current = sc.environment.get("PYTHONPATH", "")
+    if root not in current.split(os.pathsep):
+        sc.environment["PYTHONPATH"] = os.pathsep.join(p for p in [root, current] if p)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and durable job state.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeaudit.llm.repeated_passages import remove_repeated_passages
+from tapeaudit.llm.similar_documents import similar_documents
 from tapeaudit.session import prepare, table
 
 
@@ -13,3 +14,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document once passages of 35 words found elsewhere are gone."""
     cleaned = remove_repeated_passages(table(prepare(spark), folder, "documents"), window=35)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "removed")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents that share 85% of their four-word shingles with a neighbour."""
+    docs = table(prepare(spark), folder, "documents")
+    return similar_documents(docs, shingle=4, percent=85).select("doc_id", "n_shingles", "component_id", "n_links")

@@ -16,7 +16,7 @@ from tapeaudit.llm.storage import written
 #: Shingles found 2**FREQUENT times or more are indexed in pairs, rarer ones alone.
 FREQUENT = 10
 #: Frequent shingles of a prefix that are paired with each other, about.
-PAIRED = 8
+PAIRED = 4
 #: Sets compared at once are at most two chunks of about this size.
 CHUNK = 256
 COLUMNS = 4096
@@ -105,7 +105,8 @@ def _index_keys(items: np.ndarray, level: np.ndarray, percent: int) -> np.ndarra
     number first and need no key. Frequent shingles would make long posting lists; they
     are dealt into groups and indexed as pairs within a group. A group spends one shingle
     before its first pair, so the prefix extends by one for each group. The number of
-    groups follows the set's size class; near a class border the keys of both are given.
+    groups follows the size class of the larger set; where that may be the next class, the
+    keys of both are given.
     """
     n = len(items)
     missing = n - -(-n * percent // 100) + 1 - int((level == 0).sum())
@@ -117,7 +118,7 @@ def _index_keys(items: np.ndarray, level: np.ndarray, percent: int) -> np.ndarra
     keys = [items[order[: min(rare, missing)]]]
     if rare < missing:
         frequent = items[order[rare:]]
-        for size_class in {int(np.log2(n * percent / 100)), int(np.log2(n * 100 / percent))}:
+        for size_class in {int(np.log2(n)), int(np.log2(n * 100 / percent))}:
             keys.append(_paired(frequent, missing - rare, size_class, max(1, 2**size_class * (100 - percent) // (100 * PAIRED))))
     return np.unique(np.concatenate(keys))
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeaudit.llm.exact_copies import mark_copies
 from tapeaudit.llm.repeated_passages import remove_repeated_passages
 from tapeaudit.llm.similar_documents import similar_documents
+from tapeaudit.llm.source_mix import mix_sources, word_count
+from tapeaudit.llm.storage import written
 from tapeaudit.session import prepare, table
 
 
@@ -20,3 +23,17 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share 85% of their four-word shingles with a neighbour."""
     docs = table(prepare(spark), folder, "documents")
     return similar_documents(docs, shingle=4, percent=85).select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of each group of equal texts."""
+    return mark_copies(table(prepare(spark), folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document enter a mix of all sources, weighted 5, 2, 1 in turn."""
+    docs = table(prepare(spark), folder, "documents")
+    sized = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    mixed = mix_sources(sized, weights=(5, 2, 1), repeats=3)
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return mixed.select("doc_id", "size", "source_size", "target", taken, "copies", "finish")

@@ -10,8 +10,11 @@ from tapeaudit.llm.repeated_passages import remove_repeated_passages
 from tapeaudit.llm.similar_documents import similar_documents
 from tapeaudit.llm.source_mix import mix_sources, word_count
 from tapeaudit.llm.storage import written
+from tapeaudit.llm.url_filter import filter_urls
 from tapeaudit.session import prepare, table
 
+URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
+
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document once passages of 35 words found elsewhere are gone."""
@@ -37,3 +40,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mix_sources(sized, weights=(5, 2, 1), repeats=3)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "copies", "finish")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages the URL rules and their aliases allow or block."""
+    return filter_urls(table(prepare(spark), folder, "pages"), URL_RULES)

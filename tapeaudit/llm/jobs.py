@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeaudit.llm.byte_pairs import decoder, encode_texts, read_ranks
 from tapeaudit.llm.exact_copies import mark_copies
+from tapeaudit.llm.license_scan import scan_licenses
 from tapeaudit.llm.repeated_passages import remove_repeated_passages
 from tapeaudit.llm.similar_documents import similar_documents
 from tapeaudit.llm.source_mix import mix_sources, word_count
@@ -14,6 +18,8 @@ from tapeaudit.llm.url_filter import filter_urls
 from tapeaudit.session import prepare, table
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
+LICENSE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,3 +51,32 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages the URL rules and their aliases allow or block."""
     return filter_urls(table(prepare(spark), folder, "pages"), URL_RULES)
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents state a licence, and which."""
+    found = scan_licenses(table(prepare(spark), folder, "documents"), LICENSE_PHRASES)
+    starts, labels = F.col("phrases.start"), F.col("phrases.label")
+    every = F.concat("phrases", "licenses")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).cast("long").alias("first_word"), F.array_max(starts).cast("long").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(labels)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_distinct(every["label"])), ",").alias("labels"),
+        F.coalesce(F.array_max(every["confidence"]), F.lit(0.0)).alias("score"), "licenses",
+    )
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Token ids of every document, and the text they decode to, as digests.
+
+    ``tokenizers`` is the folder of vocabulary files; TOKENIZER_DIR names it otherwise.
+    """
+    ranks = read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY))
+    decode = decoder(prepare(spark), ranks)
+    encoded = encode_texts(table(spark, folder, "documents"), ranks)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary")
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"), F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256"),
+    )

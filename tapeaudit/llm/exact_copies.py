@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from tapeaudit.llm.storage import written
 
@@ -28,9 +29,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Returns doc_id, keep_id, group_size, kept and text_sha256, one row per input row; an
     empty table gives none. Null ids lose to others. Other columns are not read.
     """
-    id_type = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    rows = texts.mapInArrow(_digests, f"doc_id {id_type}, digest binary")
+    rows = docs.select(F.col(id_col).alias("doc_id"), text_digest(F.col(text_col).cast("binary")).alias("digest"))
     rows = written(rows.withColumn("row", F.monotonically_increasing_id()), "digests")
     winners = F.broadcast(_frequent(rows, counters))
 
@@ -44,10 +43,21 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        digests = [hashlib.sha256((text or b"").lower()).digest() for text in batch["text"].to_pylist()]
-        yield pa.record_batch({"doc_id": batch["doc_id"], "digest": pa.array(digests, pa.binary())})
+def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", counters: int = 10_000) -> DataFrame:
+    """``docs`` with all its columns, but only the row of each group that ``mark_copies`` keeps.
+
+    Of rows alike in id and text, any one stays.
+    """
+    kept = mark_copies(docs, id_col, text_col, counters).where("kept").select(F.col("doc_id").alias("__id"), F.unhex("text_sha256").alias("__kept"))
+    marked = docs.withColumn("__digest", text_digest(F.col(text_col).cast("binary")))
+    same = (F.col("__digest") == F.col("__kept")) & F.col(id_col).eqNullSafe(F.col("__id"))
+    return marked.join(kept, same, "left_semi").dropDuplicates(["__digest"]).drop("__digest")
+
+
+@F.arrow_udf(returnType=BinaryType())
+def text_digest(texts: pa.Array) -> pa.Array:
+    """SHA-256 of texts (as bytes) with A-Z lower-cased; null counts as empty."""
+    return pa.array([hashlib.sha256((text or b"").lower()).digest() for text in texts.to_pylist()], pa.binary())
 
 
 def _frequent(rows: DataFrame, counters: int) -> DataFrame:

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tapeaudit.llm.byte_pairs import decoder, encode_texts, read_ranks
 from tapeaudit.llm.exact_copies import mark_copies
+from tapeaudit.llm.language_id import identifier, learn_languages
 from tapeaudit.llm.license_scan import scan_licenses
 from tapeaudit.llm.repeated_passages import remove_repeated_passages
 from tapeaudit.llm.similar_documents import similar_documents
 from tapeaudit.llm.source_mix import mix_sources, word_count
 from tapeaudit.llm.storage import written
+from tapeaudit.llm.toxicity import learn_toxicity, toxicity_scorer
 from tapeaudit.llm.url_filter import filter_urls
 from tapeaudit.session import prepare, table
 
@@ -80,3 +82,27 @@ def byte_pair_round_trip(spark: SparkSession, folder: str, tokenizers: str | Non
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"), F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256"),
     )
+
+
+def _id_remainder(divisor: int):
+    """A document's fold: the checksum of its id's digits, modulo ``divisor``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from labels outside the held-out quarter."""
+    docs, labels = (table(prepare(spark), folder, name) for name in ("documents", "labels"))
+    held_out = F.coalesce(_id_remainder(4) == 2, F.lit(False))
+    score = toxicity_scorer(spark, learn_toxicity(docs, labels.where(~held_out)))
+    found = docs.select("doc_id", held_out.alias("held_out"), score(F.col("text")).alias("found"))
+    predicted = (F.col("found.score") >= 0.3).cast("int").alias("predicted")
+    return found.select("doc_id", "held_out", "found.score", predicted, "found.passages")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from labels outside the held-out third."""
+    docs = table(prepare(spark), folder, "documents")
+    held_out = F.coalesce(_id_remainder(3) == 1, F.lit(False))
+    identify = identifier(spark, learn_languages(docs.where(~held_out)))
+    found = docs.select("doc_id", held_out.alias("held_out"), identify(F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")

@@ -55,6 +55,18 @@ def similar_documents(
     )
 
 
+def one_of_each_group(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80
+) -> DataFrame:
+    """``docs`` with all its columns, but only the smallest id of each group of linked documents.
+
+    Documents without an id always stay, and so do documents without words.
+    """
+    groups = similar_documents(docs, id_col, text_col, shingle, percent)
+    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__dropped"))
+    return docs.join(dropped, docs[id_col] == F.col("__dropped"), "left_anti")
+
+
 def _indexed(docs: DataFrame, id_col: str, text_col: str, shingle: int, percent: int) -> DataFrame:
     """Per document its set's size and id, and if anything may link with it, index keys and the set."""
     blocks, slice_bits = in_blocks(docs, id_col, text_col)

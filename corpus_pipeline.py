@@ -17,8 +17,8 @@ from tapeaudit.llm.jobs import VOCABULARY
 from tapeaudit.llm.language_id import UNKNOWN, identifier, learn_languages
 from tapeaudit.llm.similar_documents import one_of_each_group
 from tapeaudit.llm.source_mix import in_mix_order, mix_sources, word_count
-from tapeaudit.llm.storage import written
-from tapeaudit.session import prepare, table
+from tapeaudit.llm.storage import text_session, written
+from tapeaudit.session import table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,24 +29,24 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     model = learn_languages(docs)
     if not model.automata:
         return docs
-    return docs.where(identifier(prepare(spark), model)(F.col("text"))["lang"] != UNKNOWN)
+    return docs.where(identifier(text_session(spark), model)(F.col("text"))["lang"] != UNKNOWN)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one of each group of equal texts."""
-    prepare(spark)
+    text_session(spark)
     return drop_copies(docs)
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one of each group of near-duplicates: 80% of their five-word shingles in common."""
-    prepare(spark)
+    text_session(spark)
     return one_of_each_group(docs, shingle=5, percent=80)
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Mix the sources by weight: documents of small, heavy sources repeat, others may drop out."""
-    prepare(spark)
+    text_session(spark)
     sized = docs.withColumn("__size", word_count(F.col("text")))
     return in_mix_order(mix_sources(sized, size_col="__size")).select(docs.columns)
 
@@ -57,7 +57,7 @@ def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     The environment variable TOKENIZER_DIR names the folder of vocabulary files.
     """
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    decode = decoder(prepare(spark), ranks)
+    decode = decoder(text_session(spark), ranks)
     encoded = encode_texts(docs, ranks)
     return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", "ends", F.sha2(decode(F.col("ids")), 256).alias("text_sha256"))
 
@@ -73,7 +73,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents in ``folder``."""
-    docs = table(prepare(spark), folder, "documents")
+    docs = table(text_session(spark), folder, "documents")
     for _, stage in STAGES:
         docs = written(stage(spark, docs, folder), "stage")
     return docs

@@ -14,10 +14,10 @@ from tapeaudit.llm.license_scan import scan_licenses
 from tapeaudit.llm.repeated_passages import remove_repeated_passages
 from tapeaudit.llm.similar_documents import similar_documents
 from tapeaudit.llm.source_mix import mix_sources, word_count
-from tapeaudit.llm.storage import written
+from tapeaudit.llm.storage import text_session, written
 from tapeaudit.llm.toxicity import learn_toxicity, toxicity_scorer
 from tapeaudit.llm.url_filter import filter_urls
-from tapeaudit.session import prepare, table
+from tapeaudit.session import table
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 LICENSE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -26,24 +26,24 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document once passages of 35 words found elsewhere are gone."""
-    cleaned = remove_repeated_passages(table(prepare(spark), folder, "documents"), window=35)
+    cleaned = remove_repeated_passages(table(text_session(spark), folder, "documents"), window=35)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "removed")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share 85% of their four-word shingles with a neighbour."""
-    docs = table(prepare(spark), folder, "documents")
+    docs = table(text_session(spark), folder, "documents")
     return similar_documents(docs, shingle=4, percent=85).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of each group of equal texts."""
-    return mark_copies(table(prepare(spark), folder, "documents"))
+    return mark_copies(table(text_session(spark), folder, "documents"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document enter a mix of all sources, weighted 5, 2, 1 in turn."""
-    docs = table(prepare(spark), folder, "documents")
+    docs = table(text_session(spark), folder, "documents")
     sized = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
     mixed = mix_sources(sized, weights=(5, 2, 1), repeats=3)
     taken = (F.col("copies") * F.col("size")).alias("taken")
@@ -52,12 +52,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages the URL rules and their aliases allow or block."""
-    return filter_urls(table(prepare(spark), folder, "pages"), URL_RULES)
+    return filter_urls(table(text_session(spark), folder, "pages"), URL_RULES)
 
 
 def license_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Where documents state a licence, and which."""
-    found = scan_licenses(table(prepare(spark), folder, "documents"), LICENSE_PHRASES)
+    found = scan_licenses(table(text_session(spark), folder, "documents"), LICENSE_PHRASES)
     starts, labels = F.col("phrases.start"), F.col("phrases.label")
     every = F.concat("phrases", "licenses")
     return found.select(
@@ -75,7 +75,7 @@ def byte_pair_round_trip(spark: SparkSession, folder: str, tokenizers: str | Non
     ``tokenizers`` is the folder of vocabulary files; TOKENIZER_DIR names it otherwise.
     """
     ranks = read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY))
-    decode = decoder(prepare(spark), ranks)
+    decode = decoder(text_session(spark), ranks)
     encoded = encode_texts(table(spark, folder, "documents"), ranks)
     ids = F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary")
     return encoded.select(
@@ -91,7 +91,7 @@ def _id_remainder(divisor: int):
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learned from labels outside the held-out quarter."""
-    docs, labels = (table(prepare(spark), folder, name) for name in ("documents", "labels"))
+    docs, labels = (table(text_session(spark), folder, name) for name in ("documents", "labels"))
     held_out = F.coalesce(_id_remainder(4) == 2, F.lit(False))
     score = toxicity_scorer(spark, learn_toxicity(docs, labels.where(~held_out)))
     found = docs.select("doc_id", held_out.alias("held_out"), score(F.col("text")).alias("found"))
@@ -101,7 +101,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, learned from labels outside the held-out third."""
-    docs = table(prepare(spark), folder, "documents")
+    docs = table(text_session(spark), folder, "documents")
     held_out = F.coalesce(_id_remainder(3) == 1, F.lit(False))
     identify = identifier(spark, learn_languages(docs.where(~held_out)))
     found = docs.select("doc_id", held_out.alias("held_out"), identify(F.col("text")).alias("found"))

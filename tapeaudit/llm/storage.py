@@ -1,12 +1,21 @@
-"""Written intermediate tables in the cluster's shared checkpoint folder."""
+"""Session settings for whole texts, and written tables in the shared checkpoint folder."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tapeaudit.session import scratch_path
+from tapeaudit.session import prepare, scratch_path
+
+#: Documents that Python workers hold at once. Spark's default of 10,000 suits short rows.
+TEXTS_PER_BATCH = 1000
+
+
+def text_session(spark: SparkSession) -> SparkSession:
+    """Apply the settings that keep workers small while they handle whole documents."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
+    return prepare(spark)
 
 
 def written(df: DataFrame, name: str) -> DataFrame:

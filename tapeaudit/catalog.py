@@ -35,7 +35,7 @@ from tapeaudit.plans.combine import (
 )
 from tapeaudit.plans.combine import combine_and_audit as run_combine
 from tapeaudit.session import prepare, scratch_path, table
-from tapeaudit.sinks.files import read_csv_output
+from tapeaudit.sinks.files import read_csv_output, read_ordered_parquet
 from tapeaudit.sources import archives, exchange_info, inventory, lines, trades
 
 
@@ -204,8 +204,11 @@ def _projected(spark, folder, config: CombineConfig) -> DataFrame:
     return project_typed(annotated.where(~F.col("malformed")), spec)
 
 
-def select_columns(spark, folder, keep=("Open time", "Open"), drop=None):
-    return _projected(spark, folder, default_config(keep=list(keep) if keep else None, drop=list(drop) if drop else None))
+def select_columns(spark, folder, keep=None, drop=None):
+    """Combined bars with the columns kept, or without those dropped; open time and open if neither is given."""
+    if keep is None and drop is None:
+        keep = ["Open time", "Open"]
+    return _projected(spark, folder, default_config(keep=keep, drop=drop))
 
 
 def rename_columns(spark, folder, renames=None):
@@ -228,7 +231,7 @@ def combine_and_audit(spark, folder, config: CombineConfig | None = None):
     """Run the combine job (writes Parquet output and a report); return its typed rows."""
     kl, ef = _tables(spark, folder, "kline_lines", "extracted_files")
     result = run_combine(spark, kl, ef, config or default_config(output_dir=_run_dir(spark, "combined")))
-    return result.rows.select("file_name", "row_no", *[c for c in result.rows.columns if c not in ARRIVAL])
+    return result.rows.orderBy(*ARRIVAL).select("file_name", "row_no", *[c for c in result.rows.columns if c not in ARRIVAL])
 
 
 def _sink_config(spark, fmt: str) -> CombineConfig:
@@ -249,7 +252,7 @@ def write_parquet(spark, folder):
     """Write the default series as typed Parquet; return the output read back."""
     kl, ef = _tables(spark, folder, "kline_lines", "extracted_files")
     result = run_combine(spark, kl, ef, _sink_config(spark, "parquet"))
-    return spark.read.parquet(result.output_path)
+    return read_ordered_parquet(spark, result.output_path)
 
 
 def integrity_report(spark, folder):

@@ -70,11 +70,28 @@ def read_csv_output(spark: SparkSession, path: str, columns: list[str]) -> DataF
         if st.getPath().getName().startswith("part-")
     )
     opts = {k: v for k, v in CSV_OPTIONS.items() if k not in ("header", "lineSep")}
-    first = spark.read.options(**opts).option("header", "true").schema(schema).csv(parts[0])
+    cells = [F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns]
+    rows = _with_place(spark.read.options(**opts).option("header", "true").schema(schema).csv(parts[0]), cells)
     if len(parts) > 1:
         rest = spark.read.options(**opts).option("header", "false").schema(schema).csv(parts[1:])
-        first = first.unionByName(rest)
-    return first.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns])
+        rows = rows.unionByName(_with_place(rest, cells))
+    return rows.orderBy("_place").drop("_place")
+
+
+def _with_place(rows: DataFrame, columns: list) -> DataFrame:
+    """``columns`` and where in the written files each row stands.
+
+    Within a block of a file the ids rise with the rows, so the place orders all rows as written.
+    """
+    place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
+    return rows.select(*columns, place.alias("_place"))
+
+
+def read_ordered_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read back a folder written by :func:`write_ordered_parquet`, rows in written order."""
+    rows = spark.read.parquet(path)
+    place = F.struct("_metadata.file_name", "_metadata.row_index")
+    return rows.select("*", place.alias("_place")).orderBy("_place").drop("_place")
 
 
 def write_ordered_parquet(

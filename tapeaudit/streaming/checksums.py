@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapeaudit.operators.checksums import HEX64, checksum_status, first_token
+from tapeaudit.operators.checksums import HEX64, checksum_status, first_token, sidecar_text
 from tapeaudit.session import prepare
 
 SUFFIX = ".CHECKSUM"
@@ -28,7 +28,7 @@ def blob_digests(blobs: DataFrame) -> DataFrame:
     """Archive and sidecar rows reduced to digests, keyed by the archive path they concern."""
     is_zip = F.lower(F.col("path")).endswith(".zip")
     is_side = F.col("path").endswith(SUFFIX)
-    token = first_token(F.decode(F.col("content"), "UTF-8"))
+    token = first_token(sidecar_text(F.col("content")))
     return blobs.where(is_zip | is_side).select(
         F.when(is_zip, F.col("path")).otherwise(F.expr(f"substring(path, 1, length(path) - {len(SUFFIX)})")).alias("zip_path"),
         F.when(is_zip, F.lit("archive")).otherwise(F.lit("sidecar")).alias("kind"),

@@ -49,6 +49,10 @@ class StreamState:
     def lines(self) -> str:
         return f"{self.root}/lines"
 
+    @property
+    def files(self) -> str:
+        return f"{self.root}/files"
+
     @property
     def file_counts(self) -> str:
         return f"{self.root}/file_counts"
@@ -139,25 +143,18 @@ def totals_from_state(spark: SparkSession, state: StreamState, extracted_files:
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
-
-
 def _handler(state: StreamState, extracted_files: DataFrame, chunk_rows: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         landed = batch.select("file_path", "line_no", "line").withColumn("bucket", _bucket(F.col("file_path")))
         landed.write.mode("overwrite").partitionBy("bucket").parquet(f"{state.lines}/batch={batch_id}")
         mine = spark.read.parquet(f"{state.lines}/batch={batch_id}")
-        touched = mine.select("file_path", "bucket").distinct()
+        # Also files that have brought no record yet, such as a header alone.
+        mine.select("file_path", "bucket").distinct().write.mode("overwrite").parquet(f"{state.files}/batch={batch_id}")
+        touched = spark.read.parquet(f"{state.files}/batch={batch_id}")
         # Files seen by an earlier batch are re-read whole from stored lines; a file
         # landing for the first time is audited from this batch's lines alone.
-        seen = (
-            spark.read.parquet(state.file_edges).where(F.col("batch") != batch_id).select("file_path").distinct()
-            if _exists(spark, state.file_edges)
-            else spark.createDataFrame([], "file_path string")
-        )
+        seen = spark.read.parquet(state.files).where(F.col("batch") != batch_id).select("file_path").distinct()
         again = touched.join(seen, "file_path", "left_semi")
         buckets = [r["bucket"] for r in again.select("bucket").distinct().collect()]  # at most BUCKETS ints
         lines = mine.join(again.select("file_path"), "file_path", "left_anti").select("file_path", "line_no", "line")

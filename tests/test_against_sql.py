@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import compare, duckdb_over
-from conftest import data_dir
+from landing import data_dir
 from tapeaudit import catalog
 from tapeaudit.operators import archive_sql, audit_sql, trade_sql
 from tapeaudit.plans import combine_sql

@@ -190,7 +190,7 @@ def test_quarantined_trade_lines_have_the_wrong_field_count(spark):
 
 def test_unknown_interval_labels_are_reported_not_returned(spark):
     from bars import B, HEADER, bar
-    from conftest import landed_tables
+    from landing import landed_tables
     from tapeaudit.operators import findings
 
     kl, _ = landed_tables(spark, {

@@ -6,7 +6,7 @@ Together with the scenario tests these cover all 23 issue keys and their near mi
 from __future__ import annotations
 
 from bars import B, HEADER, SECOND, bar, spot_path
-from conftest import landed_tables
+from landing import landed_tables
 from tapeaudit.operators import findings, rollups
 from tapeaudit.sources.inventory import select_month_range
 

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from landing import data_dir
 from tapeaudit import catalog
 
 

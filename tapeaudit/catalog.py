@@ -386,8 +386,13 @@ def _run_dir(spark: SparkSession, job: str) -> str:
 def verify_archives(spark, folder, checksum_enabled: bool = True):
     """Verify every held archive, write the status log with totals; return the log rows."""
     (ab,) = _tables(spark, folder, "archive_blobs")
-    result = verify_job.verify_archives(spark, ab, f"{_run_dir(spark, 'checksum-log')}/log", checksum_enabled)
-    return result.log
+    return verify_job.verify_archives(spark, ab, _run_dir(spark, "checksum-log"), checksum_enabled).statuses
+
+
+def checksum_log_text(spark, folder):
+    """Verify every held archive and write the log as a text file; return its lines, numbered."""
+    (ab,) = _tables(spark, folder, "archive_blobs")
+    return verify_job.verify_archives(spark, ab, _run_dir(spark, "checksum-log")).lines
 
 
 def extract_archives(spark, folder, overwrite: bool = False):

@@ -16,6 +16,8 @@ from tapeaudit.schema import INTERVAL_STEP_US
 BAR_PATH = r"^extracted/(spot|futures/um|futures/cm)/([^/]+)/([^/]+)/([^/]+)/([^/]+)$"
 # SYMBOL-INTERVAL-YYYY-MM[-partN].csv, any case, month 01-12.
 BAR_NAME = r"(?i)^([^-/]+)-([^-/]+)-([0-9]{4})-(0[1-9]|1[0-2])(-part([0-9]+))?\.csv$"
+# The same, or a file of one day.
+BAR_OR_DAY_NAME = r"(?i)^([^-/]+)-([^-/]+)-([0-9]{4})-(0[1-9]|1[0-2])(-part([0-9]+)|-(0[1-9]|[12][0-9]|3[01]))?\.csv$"
 # extracted/{market}/{trades|aggTrades}/{SYMBOL}/{name}
 TRADE_PATH = r"^extracted/(spot|futures/um|futures/cm)/(trades|aggTrades)/([^/]+)/([^/]+)$"
 # SYMBOL-{trades|aggTrades}-YYYY-MM[-partN].csv, any case.
@@ -36,18 +38,20 @@ def _int_group(text: Column, pattern: str, idx: int) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, idx), F.lit("")).cast("int")
 
 
-def bar_file_columns(path: Column) -> dict[str, Column]:
+def bar_file_columns(path: Column, daily: bool = False) -> dict[str, Column]:
     """Series key and arrival-order attributes of an extracted bar file.
 
     ``is_bar_file`` is true when the path lies under a bar dataset directory and the
     name is a monthly bar file whose symbol and interval match the directory
     (ignoring case). Symbol is upper-cased and interval lower-cased from the name.
+    ``daily`` also takes files of one day (``...-YYYY-MM-DD.csv``).
     """
+    pattern = BAR_OR_DAY_NAME if daily else BAR_NAME
     name = base_name(path)
     dir_ok = path.rlike(BAR_PATH)
-    name_ok = name.rlike(BAR_NAME)
-    name_symbol = F.regexp_extract(name, BAR_NAME, 1)
-    name_interval = F.regexp_extract(name, BAR_NAME, 2)
+    name_ok = name.rlike(pattern)
+    name_symbol = F.regexp_extract(name, pattern, 1)
+    name_interval = F.regexp_extract(name, pattern, 2)
     dir_symbol = F.regexp_extract(path, BAR_PATH, 3)
     dir_interval = F.regexp_extract(path, BAR_PATH, 4)
     matches = (
@@ -62,9 +66,9 @@ def bar_file_columns(path: Column) -> dict[str, Column]:
         "dataset": F.regexp_extract(path, BAR_PATH, 2),
         "symbol": F.upper(name_symbol),
         "interval": F.lower(name_interval),
-        "year": _int_group(name, BAR_NAME, 3),
-        "month": _int_group(name, BAR_NAME, 4),
-        "part": F.coalesce(_int_group(name, BAR_NAME, 6), F.lit(1)),
+        "year": _int_group(name, pattern, 3),
+        "month": _int_group(name, pattern, 4),
+        "part": F.coalesce(_int_group(name, pattern, 6), F.lit(1)),
         "file_name": name,
     }
 

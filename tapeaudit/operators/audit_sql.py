@@ -207,22 +207,26 @@ def _with(*ctes: str) -> str:
     return "WITH " + ",\n".join(c.strip().rstrip(",") for c in ctes)
 
 
-SCAN_BARS_SQL = _with(BAR_RECORDS_CTE) + """
+# Single records are also read from the files of one day.
+_BAR_OR_DAY_NAME = _BAR_NAME.replace("(-part([0-9]+))?", "(-part([0-9]+)|-(0[1-9]|[12][0-9]|3[01]))?")
+ALL_RECORDS_CTE = BAR_RECORDS_CTE.replace(_BAR_NAME, _BAR_OR_DAY_NAME)
+
+SCAN_BARS_SQL = _with(ALL_RECORDS_CTE) + """
 SELECT file_path, row_no, CAST(n_fields AS INTEGER) AS n_fields, n_fields <> 12 AS malformed, fields FROM records
 """
 
-TYPE_INTEGERS_SQL = _with(BAR_RECORDS_CTE) + """
+TYPE_INTEGERS_SQL = _with(ALL_RECORDS_CTE) + """
 SELECT file_path, row_no, open_time, open_time_error, close_time, close_time_error, trades, trades_error, ignore, ignore_error
 FROM typed WHERE NOT malformed
 """
 
-TYPE_FLOATS_SQL = _with(BAR_RECORDS_CTE) + """
+TYPE_FLOATS_SQL = _with(ALL_RECORDS_CTE) + """
 SELECT file_path, row_no, open, high, low, close, volume, quote_volume, taker_base_volume, taker_quote_volume,
   open_error, high_error, low_error, close_error, volume_error
 FROM typed WHERE NOT malformed
 """
 
-NORMALIZE_EPOCHS_SQL = _with(BAR_RECORDS_CTE) + """
+NORMALIZE_EPOCHS_SQL = _with(ALL_RECORDS_CTE) + """
 SELECT file_path, row_no, open_us, open_unit, close_us, close_unit FROM typed WHERE NOT malformed
 """
 

@@ -23,7 +23,7 @@ from tapeaudit.sources.lines import DEFAULT_CHUNK_ROWS, bar_records
 
 
 def _well_formed(kline_lines: DataFrame, chunk_rows: int) -> DataFrame:
-    return typed_records(bar_records(kline_lines, chunk_rows)).where(~F.col("malformed"))
+    return typed_records(bar_records(kline_lines, chunk_rows, daily=True)).where(~F.col("malformed"))
 
 
 def type_integers(kline_lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
@@ -103,7 +103,7 @@ def _findings(kline_lines: DataFrame, group: str, keep: list[str], chunk_rows: i
     if needs_deltas:
         ann = annotated_bars(kline_lines, chunk_rows)
     else:
-        ann = typed_records(bar_records(kline_lines, chunk_rows))
+        ann = typed_records(bar_records(kline_lines, chunk_rows, daily=True))
     return record_findings(ann, CHECK_GROUPS[group], keep=keep)
 
 

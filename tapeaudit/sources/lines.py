@@ -103,7 +103,7 @@ def bar_lines(kline_lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, path
     ).withColumn("malformed", F.col("n_fields") != 12)
 
 
-def slice_table(lines: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+def slice_table(lines: DataFrame, extra: dict[str, Column] | None = None, daily: bool = False) -> DataFrame:
     """One row per (file_path, chunk) slice of a bar file, with the file's attributes.
 
     Slices of files that are not bar files are dropped here. ``has_header`` and
@@ -116,7 +116,7 @@ def slice_table(lines: DataFrame, extra: dict[str, Column] | None = None) -> Dat
         F.min("line_no").alias("_first"),
         *[expr.alias(name) for name, expr in (extra or {}).items()],
     ]
-    attrs = bar_file_columns(F.col("file_path"))
+    attrs = bar_file_columns(F.col("file_path"), daily)
     per_file = Window.partitionBy("file_path")
     return (
         lines.groupBy(*CHUNK_KEY)
@@ -146,15 +146,19 @@ def attach_slices(lines: DataFrame, slices: DataFrame, columns: list[str]) -> Da
     )
 
 
-def bar_records(kline_lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, path_filter: Column | None = None) -> DataFrame:
+def bar_records(
+    kline_lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, path_filter: Column | None = None, daily: bool = False
+) -> DataFrame:
     """All records of bar files: every line that is not a recognised header.
 
+    Monthly files only, unless ``daily`` asks for the files of single days too.
+
     Columns: file_path, chunk, line_no, row_no, has_header, file_first_line,
     text, n_fields, malformed, fields, plus the series and arrival attributes of
     the path.
     """
     lines = bar_lines(kline_lines, chunk_rows, path_filter)
-    return attach_slices(lines, slice_table(lines), [])
+    return attach_slices(lines, slice_table(lines, daily=daily), [])
 
 
 def field_columns(fields: Column | None = None) -> list[Column]:
@@ -164,8 +168,8 @@ def field_columns(fields: Column | None = None) -> list[Column]:
 
 
 def scan_bars(kline_lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Every bar-file record with its row number, field count and split fields."""
-    return bar_records(kline_lines, chunk_rows).select(
+    """Every record of every bar file, monthly or daily, with its row number, field count and split fields."""
+    return bar_records(kline_lines, chunk_rows, daily=True).select(
         "file_path",
         "row_no",
         F.col("n_fields").cast("int").alias("n_fields"),

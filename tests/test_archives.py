@@ -199,3 +199,62 @@ def test_unknown_interval_labels_are_reported_not_returned(spark):
     })
     assert [(r["interval"], r["step_us"]) for r in findings.attach_step(kl).collect()] == [("1h", 3_600_000_000)]
     assert [r["interval"] for r in findings.unknown_interval_series(kl).collect()] == ["2m"]
+
+
+def _zip(members: dict[str, bytes]) -> bytes:
+    import io
+    import zipfile
+
+    held = io.BytesIO()
+    with zipfile.ZipFile(held, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, content in members.items():
+            archive.writestr(name, content)
+    return held.getvalue()
+
+
+def test_a_damaged_archive_is_one_error_and_stops_nothing(spark):
+    """The archives are made up: one cut within its data, one marked as encrypted, one with bytes that are not UTF-8."""
+    from tapeaudit.sources.archives import archive_errors, archive_rows
+
+    body = "\n".join(str(i * 7919) for i in range(50_000)).encode()
+    good = _zip({"a.csv": b"1,2\r\n3,\xff\n"})
+    whole = _zip({"a.csv": b"1\n", "b.csv": body})
+    damaged = whole[: len(whole) // 2] + bytes(200) + whole[len(whole) // 2 + 200 :]
+    encrypted = good.replace(b"PK\x03\x04\x14\x00\x00", b"PK\x03\x04\x14\x00\x01").replace(b"PK\x01\x02\x14\x03\x14\x00\x00", b"PK\x01\x02\x14\x03\x14\x00\x01")
+    assert encrypted != good
+    blobs = _blobs(spark, [(D + "good.zip", good), (D + "damaged.zip", damaged), (D + "encrypted.zip", encrypted), (D + "cut.zip", whole[:500])])
+    assert [(r.archive, r.line_no, r.line) for r in archive_rows(blobs).collect()] == [(D + "good.zip", 1, "1,2"), (D + "good.zip", 2, "3,�")]
+    assert sorted(r.archive for r in archive_errors(blobs).collect()) == [D + "cut.zip", D + "damaged.zip", D + "encrypted.zip"]
+
+
+def test_extracted_text_keeps_its_bytes(spark, scratch_dir):
+    import glob
+
+    from tapeaudit.plans.extract import extract_archives
+
+    blobs = _blobs(spark, [(D + "ABCUSDT-1h-2025-01.zip", _zip({"a.csv": b"1,\xff\xfe\r\n"}))])
+    extract_archives(spark, blobs, scratch_dir)
+    (path,) = glob.glob(f"{scratch_dir}/**/ABCUSDT-1h-2025-01.csv", recursive=True)
+    with open(path, "rb") as written:
+        assert written.read().endswith(b"\n1,\xff\xfe\n")
+
+
+def test_a_sidecar_with_odd_bytes_is_still_read(spark):
+    sidecar = _sha(b"x").encode() + b"  caf\xe9.zip\n"
+    blobs = _blobs(spark, [(D + "a.zip", b"x"), (D + "a.zip.CHECKSUM", sidecar), (D + "b.zip", b"x"), (D + "b.zip.CHECKSUM", b"\xff\xfe")])
+    assert {r.zip_path[-5:]: r.status for r in checksums.verify_checksums(blobs).collect()} == {"a.zip": "CHECKSUM_OK", "b.zip": "CHECKSUM_NOT_VERIFIED"}
+
+
+def test_checksum_log_lists_archives_by_path(spark, scratch_dir):
+    from tapeaudit.plans.verify import verify_archives
+
+    blobs = _blobs(spark, [(D + f"{name}.zip", b"x") for name in "dacb"])
+    result = verify_archives(spark, blobs, f"{scratch_dir}/verified", run_time=WHEN)
+    lines = [r.value for r in spark.read.text(f"{scratch_dir}/verified/log").collect()]
+    assert sorted(lines) == sorted([
+        "timestamp | status | zip | checksum",
+        *(f"2025-03-01 00:00:00 | MISSING_CHECKSUM | zip={D}{n}.zip | checksum={D}{n}.zip.CHECKSUM" for n in "abcd"),
+        "Checksum summary: OK=0 FAILED=0 MISSING=4 NOT_VERIFIED=0 ZIP_DOWNLOAD_FAILED=0",
+    ])
+    ordered = sorted((r.line_no, r.entry) for r in result.lines.collect())
+    assert [n for n, _ in ordered] == [1, 2, 3, 4, 5, 6] and [e.split("zip=")[-1][len(D)] for _, e in ordered[1:5]] == [*"abcd"]

@@ -73,3 +73,14 @@ def test_late_sidecar_updates_the_status(spark, scratch_dir):
     updates = sorted((r["batch"], r["status"]) for r in checksum_stream.status_updates(spark, state).collect())
     assert updates == [(0, "MISSING_CHECKSUM"), (1, "CHECKSUM_OK")]
     assert [r["status"] for r in checksum_stream.current_statuses(spark, state).collect()] == ["CHECKSUM_OK"]
+
+
+def test_a_header_that_lands_alone_belongs_to_its_rows(spark, scratch_dir):
+    """Made-up file whose header lands a step before its rows."""
+    whole = _step(spark, {"BTCUSDT-1s-2025-10.csv": [HEADER, bar(B), bar(B + SECOND), "1,2"]}, datetime(2025, 11, 1))
+    listing = spark.createDataFrame([(spot_path("BTCUSDT", "1s", "BTCUSDT-1s-2025-10.csv"), 100, datetime(2025, 11, 1))], "path string, length long, modified_at timestamp_ntz")
+    landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    for part in ("line_no = 1", "line_no > 1"):
+        whole.where(part).coalesce(1).write.mode("append").parquet(landing)
+        found = _run(spark, landing, listing, state)
+    assert found == sorted(tuple(r) for r in rollups.audit_all_series(whole, listing).collect())

@@ -15,13 +15,16 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeaudit.operators import checksums, findings, manifest, rollups
+from tapeaudit.operators import backfill, bar_table, checksums, findings, manifest, rollups
 from tapeaudit.operators import trades as trade_ops
 from tapeaudit.operators.columns import project_typed
 from tapeaudit.operators.sequence import number_in_order
+from tapeaudit.plans import archive_bars
+from tapeaudit.plans import bar_table as bar_table_jobs
 from tapeaudit.plans import extract as extract_job
 from tapeaudit.plans import incremental
 from tapeaudit.plans import loads
+from tapeaudit.plans import refresh
 from tapeaudit.plans import verify as verify_job
 from tapeaudit.plans.combine import (
     ARRIVAL,
@@ -314,6 +317,54 @@ def pending_archives(spark, folder):
     return manifest.pending_archives(manifest.manifest_plan(dr, ei), ab)
 
 
+def archive_destinations(spark, folder):
+    """Where each planned download is saved, by its request's folder and date range."""
+    dr, ei = _tables(spark, folder, "download_requests", "exchange_info")
+    return manifest.archive_destinations(dr, ei)
+
+
+def symbol_status_history(spark, folder):
+    """When each symbol was listed with which trading status; documents left out are written beside it."""
+    (feed,) = _tables(spark, folder, "exchange_info_feed")
+    left_out = exchange_info.symbol_documents(feed).where("symbols is null").drop("symbols")
+    left_out.write.parquet(_run_dir(spark, "documents-left-out"))
+    return exchange_info.symbol_status_history(feed)
+
+
+# --- the clean bar table ------------------------------------------------------------
+
+def clean_bars(spark, folder):
+    """Write one valid bar per series and open time, and the rejected records; return the bars."""
+    (kl,) = _tables(spark, folder, "kline_lines")
+    return bar_table_jobs.write_clean_bars(spark, kl, _run_dir(spark, "clean-bars")).bars
+
+
+def resample_bars(spark, folder):
+    """Daily bars from every series of shorter bars."""
+    (kl,) = _tables(spark, folder, "kline_lines")
+    daily = bar_table.resample_bars(bar_table.clean_bars(kl), "1d")
+    day = F.to_date(F.timestamp_micros("start_us")).alias("day")
+    return daily.select(*[day if c == "start_us" else c for c in daily.columns])
+
+
+def bars_vs_trades(spark, folder):
+    """Published bars against a recount of the trades behind them."""
+    kl, tl = _tables(spark, folder, "kline_lines", "trade_lines")
+    return bar_table.bars_vs_trades(bar_table.clean_bars(kl), trades.load_trades(tl))
+
+
+def backfill_plan(spark, folder):
+    """Days on which a series lacks bars, with the archive that would fill them."""
+    ef, kl, ab, ma = _tables(spark, folder, "extracted_files", "kline_lines", "archive_blobs", "mirror_archives")
+    return backfill.backfill_plan(ef, backfill.filled_steps(kl), ab, ma)
+
+
+def backfill_bars(spark, folder):
+    """Bars that the source's daily archives add to the series."""
+    ef, kl, ab, ma = _tables(spark, folder, "extracted_files", "kline_lines", "archive_blobs", "mirror_archives")
+    return bar_table_jobs.backfill_bars(spark, ef, kl, ab, ma, _run_dir(spark, "backfill")).bars
+
+
 # --- trades ------------------------------------------------------------------------
 
 def load_trades(spark, folder):
@@ -401,6 +452,25 @@ def extract_archives(spark, folder, overwrite: bool = False):
     return extract_job.extract_archives(spark, ab, _run_dir(spark, "extracted"), overwrite=overwrite).members
 
 
+def extract_log(spark, folder):
+    """Extract every monthly bar archive and write the run's text summary; return its lines."""
+    (ab,) = _tables(spark, folder, "archive_blobs")
+    return extract_job.write_summary(extract_job.extract_archives(spark, ab, _run_dir(spark, "extracted")))
+
+
+def archives_to_bars(spark, folder):
+    """All held bar archives as one typed table, extracted, combined and audited in one run."""
+    (ab,) = _tables(spark, folder, "archive_blobs")
+    return archive_bars.archives_to_bars(spark, ab, _run_dir(spark, "archive-bars")).bars
+
+
+def refresh_archives(spark, folder):
+    """Put the source's verified copies of damaged or outdated archives into a landing area."""
+    ab, ma = _tables(spark, folder, "archive_blobs", "mirror_archives")
+    run = _run_dir(spark, "refresh")
+    return refresh.refresh_archives(spark, ab, ma, f"{run}/landing", f"{run}/statuses")
+
+
 def _cutoffs(arrivals: DataFrame, runs: int) -> list:
     """``runs - 1`` arrival-time cut-offs that split the listed files into steps."""
     if runs <= 1:

@@ -17,7 +17,7 @@ BAR_PATH = r"^extracted/(spot|futures/um|futures/cm)/([^/]+)/([^/]+)/([^/]+)/([^
 # SYMBOL-INTERVAL-YYYY-MM[-partN].csv, any case, month 01-12.
 BAR_NAME = r"(?i)^([^-/]+)-([^-/]+)-([0-9]{4})-(0[1-9]|1[0-2])(-part([0-9]+))?\.csv$"
 # The same, or a file of one day.
-BAR_OR_DAY_NAME = r"(?i)^([^-/]+)-([^-/]+)-([0-9]{4})-(0[1-9]|1[0-2])(-part([0-9]+)|-(0[1-9]|[12][0-9]|3[01]))?\.csv$"
+BAR_OR_DAY_NAME = r"(?i)^([^-/]+)-([^-/]+)-([0-9]{4})-(0[1-9]|1[0-2])(?:-(?:0[1-9]|[12][0-9]|3[01]))?(-part([0-9]+))?\.csv$"
 # extracted/{market}/{trades|aggTrades}/{SYMBOL}/{name}
 TRADE_PATH = r"^extracted/(spot|futures/um|futures/cm)/(trades|aggTrades)/([^/]+)/([^/]+)$"
 # SYMBOL-{trades|aggTrades}-YYYY-MM[-partN].csv, any case.

@@ -208,7 +208,7 @@ def _with(*ctes: str) -> str:
 
 
 # Single records are also read from the files of one day.
-_BAR_OR_DAY_NAME = _BAR_NAME.replace("(-part([0-9]+))?", "(-part([0-9]+)|-(0[1-9]|[12][0-9]|3[01]))?")
+_BAR_OR_DAY_NAME = _BAR_NAME.replace("(-part([0-9]+))?", "(?:-(?:0[1-9]|[12][0-9]|3[01]))?(-part([0-9]+))?")
 ALL_RECORDS_CTE = BAR_RECORDS_CTE.replace(_BAR_NAME, _BAR_OR_DAY_NAME)
 
 SCAN_BARS_SQL = _with(ALL_RECORDS_CTE) + """

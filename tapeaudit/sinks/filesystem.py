@@ -12,13 +12,16 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyarrow import fs as pafs
+from pyspark.sql import DataFrame
 
 
 def resolve(uri: str) -> tuple[pafs.FileSystem, str]:
-    """Filesystem and path for a URI or local path."""
+    """Filesystem and path for a URI or local path, in the spellings that Spark accepts too."""
+    uri = re.sub(r"^dbfs:/+", "/dbfs/", re.sub(r"^s3[an]://", "s3://", uri))
     if re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", uri):
         return pafs.FileSystem.from_uri(uri)
     return pafs.LocalFileSystem(), uri
@@ -45,3 +48,18 @@ def write_atomically(filesystem: pafs.FileSystem, path: str, chunks: Iterable[by
             size += len(chunk)
     filesystem.move(tmp, path)
     return size
+
+
+def write_files(blobs: DataFrame, root: str) -> int:
+    """Write each row's ``content`` at its ``path`` below ``root``; return the number of files."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = resolve(root)
+        for batch in batches:
+            sizes = [
+                write_atomically(filesystem, join(base, path.as_py()), [content.as_py() or b""])
+                for path, content in zip(batch["path"], batch["content"], strict=True)
+            ]
+            yield pa.record_batch({"bytes": pa.array(sizes, pa.int64())})
+
+    return blobs.select("path", "content").mapInArrow(run, "bytes long").count()

@@ -7,11 +7,11 @@ import pytest
 from compare import compare, duckdb_over
 from landing import data_dir
 from tapeaudit import catalog
-from tapeaudit.operators import archive_sql, audit_sql, trade_sql
+from tapeaudit.operators import archive_sql, audit_sql, bar_table_sql, trade_sql
 from tapeaudit.plans import combine_sql
 from tapeaudit.sources import selection_sql
 
-TABLES = ["kline_lines", "trade_lines", "extracted_files", "archive_blobs", "exchange_info", "download_requests", "replacement_log"]
+TABLES = ["kline_lines", "trade_lines", "extracted_files", "archive_blobs", "exchange_info", "download_requests", "replacement_log", "mirror_archives", "exchange_info_feed"]
 
 PAIRS = [
     (catalog.scan_bars, audit_sql.SCAN_BARS_SQL),
@@ -53,6 +53,13 @@ PAIRS = [
     (catalog.agg_trade_consistency, trade_sql.AGG_TRADE_CONSISTENCY_SQL),
     (catalog.trade_volume_by_bar, trade_sql.TRADE_VOLUME_BY_BAR_SQL),
     (catalog.load_futures_bars, trade_sql.LOAD_FUTURES_BARS_SQL),
+    (catalog.clean_bars, bar_table_sql.CLEAN_BARS_SQL),
+    (catalog.resample_bars, bar_table_sql.DAILY_BARS_SQL),
+    (catalog.bars_vs_trades, bar_table_sql.BARS_VS_TRADES_SQL),
+    (catalog.backfill_plan, bar_table_sql.BACKFILL_PLAN_SQL),
+    (catalog.refresh_archives, bar_table_sql.REFRESH_ARCHIVES_SQL),
+    (catalog.archive_destinations, bar_table_sql.ARCHIVE_DESTINATIONS_SQL),
+    (catalog.symbol_status_history, bar_table_sql.SYMBOL_STATUS_HISTORY_SQL),
 ]
 
 

@@ -32,9 +32,15 @@ class ToxicityModel(NamedTuple):
     slope: float
 
 
-def features(text: bytes) -> set[bytes]:
-    words = set(text.translate(READ).split())
-    return words | {word[:STEM] + b"*" for word in words if len(word) > STEM}
+def features(text: bytes) -> Counter[bytes]:
+    """How often each word and each stem occurs; the empty word counts them all."""
+    words = Counter(text.translate(READ).split())
+    uses = words.copy()
+    for word, n in words.items():
+        if len(word) > STEM:
+            uses[word[:STEM] + b"*"] += n
+    uses[b""] = words.total()
+    return uses
 
 
 def learn_toxicity(
@@ -44,10 +50,11 @@ def learn_toxicity(
     """Learn from ``labels`` (1: toxic, 0: clean) of ``docs``.
 
     The sample is bounded: ``rows`` labelled rows in the order of a hash of their ids. Three
-    quarters of them teach the words' log-odds: the number of toxic and of clean documents with
-    the word, smoothed by a Dirichlet prior of ``prior`` documents divided like all documents.
-    The ``vocabulary`` words surest to tell the classes apart are kept. The other quarter
-    calibrates. Rows without text or label count for nothing; without both
+    quarters of them teach the words' log-odds: how often the word occurs in toxic and in clean
+    texts, for its share of their words, smoothed by a Dirichlet prior of ``prior`` occurrences
+    divided like all words. The ``vocabulary`` words surest to tell the classes apart are kept,
+    by the number of documents with them, as one document may repeat a word at will. The other
+    quarter calibrates. Rows without text or label count for nothing; without words of both
     classes every text scores as the labels' average.
     """
     spark = docs.sparkSession
@@ -57,29 +64,35 @@ def learn_toxicity(
     sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).where("text is not null").join(F.broadcast(chosen), "id")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = (Counter(), Counter())
+        counts, uses = (Counter(), Counter()), (Counter(), Counter())
         for batch in batches:
             for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
-                counts[toxic].update(features(text))
-                counts[toxic][b""] += 1
+                found = features(text)
+                counts[toxic].update(found.keys())
+                uses[toxic].update(found)
         found = [*counts[0].keys() | counts[1].keys()]
         for start in range(0, len(found), 100_000):
             part = found[start : start + 100_000]
             yield pa.record_batch({"word": pa.array(part, pa.binary())} | {
-                name: pa.array([counts[k][word] for word in part], pa.int64()) for k, name in enumerate(("clean", "toxic"))
+                name: pa.array([counter[word] for word in part], pa.int64())
+                for name, counter in zip(("clean", "toxic", "clean_uses", "toxic_uses"), counts + uses, strict=True)
             })
 
-    teaching = sample.where("not calibrates").select("text", "toxic").mapInArrow(count, "word binary, clean long, toxic long")
-    words = teaching.groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    teaching = sample.where("not calibrates").select("text", "toxic").mapInArrow(
+        count, "word binary, clean long, toxic long, clean_uses long, toxic_uses long"
+    )
+    words = teaching.groupBy("word").agg(*[F.sum(name).alias(name) for name in teaching.columns[1:]])
     total = words.where("word = X''").first()
     n_clean, n_toxic = (total["clean"], total["toxic"]) if total else (0, 0)
-    if not n_clean or not n_toxic:
+    if not total or not total["clean_uses"] or not total["toxic_uses"]:
         share = (n_toxic + 0.5) / (n_clean + n_toxic + 1)
         return ToxicityModel({}, float(np.log(share / (1 - share))), 0.0)
 
+    ratio = total["toxic_uses"] / total["clean_uses"]
+    smoothed = (F.col("toxic_uses") + prior * ratio / (1 + ratio)) / (F.col("clean_uses") + prior / (1 + ratio))
+    log_odds = F.log(smoothed) - F.log(F.lit(ratio))
     share = n_toxic / (n_clean + n_toxic)
     toxic, clean, both = F.col("toxic"), F.col("clean"), F.col("toxic") + F.col("clean")
-    log_odds = F.log((toxic + prior * share) / (clean + prior * (1 - share))) - F.log(F.lit(n_toxic / n_clean))
     sureness = F.when(toxic > 0, toxic * F.log(toxic / both / share)).otherwise(0) + F.when(clean > 0, clean * F.log(clean / both / (1 - share))).otherwise(0)
     telling = words.where("word <> X''").select("word", log_odds.alias("log_odds"), sureness.alias("sureness"))
     kept = telling.where(F.col("sureness") >= SURE).orderBy(F.desc("sureness"), "word").limit(vocabulary).collect()
@@ -122,6 +135,15 @@ def top_passages(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(start, end, float(after - before)) for start, end, before, after, _ in found]
 
 
+def damped_sum(words: list[bytes], scores: np.ndarray, total: float) -> float:
+    """A passage's sum if the n-th occurrence of a toxic word in it counts 1/n."""
+    seen: Counter[bytes] = Counter()
+    for k in np.flatnonzero(scores > 0).tolist():
+        seen[words[k]] += 1
+        total -= float(scores[k]) * (1 - 1 / seen[words[k]])
+    return total
+
+
 class WordScores(dict):
     """A word's log-odds, or its stem's, less the cost of a gap."""
 
@@ -140,11 +162,12 @@ class WordScores(dict):
 def toxicity_scorer(spark: SparkSession, model: ToxicityModel, least: float = 3.0):
     """A function of a text column that gives struct(score, evidence, passages).
 
-    A text's words score their log-odds, each where it first occurs; every maximal scoring segment is a toxic passage if its
-    sum exceeds the logarithm of the text's length by ``least``. Among n clean words, a
-    log-odds sum of S or more is expected some n * exp(-S) times (Karlin and Altschul), so the
-    evidence adds up exp(S) / n over all segments, and the score turns it into the
-    probability that the text is toxic. Null and empty texts have no evidence, which scores low.
+    A text's words score their log-odds wherever they occur; every maximal scoring segment is a
+    toxic passage if its sum exceeds the logarithm of the text's length by ``least``. Among n
+    clean words, a log-odds sum of S or more is expected some n * exp(-S) times (Karlin and
+    Altschul), so the evidence adds up exp(S) / n over all segments, and the score turns it into
+    the probability that the text is toxic. As a word once used is likely to come again, repeats
+    within a segment are damped in the evidence; in another segment the word counts anew. Null and empty texts have no evidence, which scores low.
     ``passages`` are word intervals, end exclusive, with their sums.
     """
     shared = spark.sparkContext.broadcast(model)
@@ -158,12 +181,10 @@ def toxicity_scorer(spark: SparkSession, model: ToxicityModel, least: float = 3.
             for text in batch.to_pylist():
                 tokens = (text or b"").translate(READ).split()
                 scores = np.fromiter(map(words.__getitem__, tokens), np.float64, len(tokens))
-                telling = np.flatnonzero(scores > 0)
-                first = {tokens[k]: k for k in telling[::-1].tolist()}
-                scores[np.setdiff1d(telling, [*first.values()])] = -GAP_COST
                 segments = top_passages(scores)
                 length = np.log(len(tokens) or 1)
-                evidence.append(float(np.logaddexp.reduce([0.0, *(s - length for _, _, s in segments)])))
+                damped = (damped_sum(tokens[a:b], scores[a:b], s) for a, b, s in segments)
+                evidence.append(float(np.logaddexp.reduce([0.0, *(s - length for s in damped)])))
                 passages.append([{"start": a, "end": b, "sum": s} for a, b, s in segments if s >= length + least])
             evidence = np.array(evidence, float)
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("sum", pa.float64())]))

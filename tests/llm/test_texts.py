@@ -17,7 +17,7 @@ from tapeaudit.llm.byte_pairs import decoder, encode_texts, read_ranks
 from tapeaudit.llm.fingerprints import changed_paragraphs, fingerprint, likeness
 from tapeaudit.llm.language_id import identifier, learn_languages
 from tapeaudit.llm.license_scan import scan_licenses
-from tapeaudit.llm.toxicity import learn_toxicity, top_passages, toxicity_scorer
+from tapeaudit.llm.toxicity import ToxicityModel, learn_toxicity, top_passages, toxicity_scorer
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -97,6 +97,17 @@ def test_toxicity_is_learned_from_labels(spark):
     assert [(p.start, p.end) for p in rows[300].passages] == [(60, 64)] or rows[300].passages[0].end == 64
 
 
+def test_toxic_passages_made_of_earlier_words_are_found(spark):
+    """The insults are made up for the test."""
+    insults = {b"zork": 6.0, b"blarg": 6.0, b"fnord": 6.0}
+    score = toxicity_scorer(spark, ToxicityModel(insults, -3.0, 1.0))
+    once, clean = "zork blarg fnord", prose(7, 300)
+    texts = [f"{once} {clean} {clean}", f"{once} {clean} {once} {clean}", f"{once} {once} {clean} {clean}"]
+    rows = [row.found for row in sorted(documents(spark, texts).select("doc_id", score(F.col("text")).alias("found")).collect())]
+    assert [[(p.start, p.end) for p in row.passages] for row in rows] == [[(0, 3)], [(0, 3), (303, 306)], [(0, 6)]]
+    assert rows[0].evidence < rows[1].evidence < rows[2].evidence < 2 * rows[0].evidence
+
+
 def test_fingerprints_test_equality_and_locate_edits(spark):
     text = "First one. Second one.\nA paragraph! With more?\n\nNew section.\nLast line"
     pairs = [(text, text), (text, text.replace("more", "less")), (text, ""), (None, ""), ("a\nb", "a b"), ("x" * 500, "x" * 499)]

@@ -1,7 +1,7 @@
 """Signature rules for licence statements.
 
 A rule is a regular expression over words: a space stands for whatever separates two words.
-Each licence gives four rules, from a precise statement to a bare mention, and general
+Each name of a licence gives rules from a precise statement to a bare mention, and general
 statements follow. Of two detections, the one with the higher priority wins.
 """
 
@@ -96,6 +96,84 @@ LICENCES = [
     ("zpl-2.1", "zope", "zope public license( (version |v ?)?2 1)?"),
 ]
 
+V = " ?(version |v ?)?"
+CC_VERSION = f"({V}[1-4] [05])?( international| unported)?( license)?"
+BEFORE_4 = CC_VERSION.replace("[1-4]", "[1-3]")
+
+#: The same for short forms, and for names without the version that tells licences apart.
+SHORT_FORMS = [
+    ("agpl-3.0", "agpl", f"(gnu )?agpl({V}3( 0)?)?"),
+    ("agpl-3.0", "affero", f"(gnu )?affero gpl({V}3( 0)?)?"),
+    ("apache-1.1", "apache", f"apache{V}1 1"),
+    ("apache-2.0", "apache", f"apache{V}2 0( license)?|apache{V}2 license|apache licensed"),
+    ("artistic-2.0", "artistic", f"artistic{V}2 0"),
+    ("bsd", "bsd", "bsd( style| type)? (license|licensed)"),
+    ("bsd-2-clause", "bsd", "bsd ?2( clause)? license"),
+    ("bsd-3-clause", "bsd", "bsd ?3( clause)? license"),
+    ("bsl-1.0", "boost", f"boost license({V}1 0)?"),
+    ("bsl-1.1", "busl", f"busl({V}1 1)?"),
+    ("cc-by", "cc", f"cc by{BEFORE_4}"),
+    ("cc-by-4.0", "cc", f"cc by{V}4 0( international)?( license)?"),
+    ("cc-by-nc", "cc", f"cc by nc{CC_VERSION}"),
+    ("cc-by-nc-nd", "cc", f"cc by nc nd{CC_VERSION}"),
+    ("cc-by-nc-sa", "cc", f"cc by nc sa{CC_VERSION}"),
+    ("cc-by-nd", "cc", f"cc by nd{CC_VERSION}"),
+    ("cc-by-sa", "cc", f"cc by sa{CC_VERSION}"),
+    ("cc-by", "creative", f"creative commons (by|attribution){BEFORE_4}"),
+    ("cc-by-4.0", "creative", f"creative commons by{V}4 0( international)?( license)?"),
+    ("cc-by-nc", "creative", f"creative commons by nc{CC_VERSION}"),
+    ("cc-by-nc-nd", "creative", f"creative commons by nc nd{CC_VERSION}"),
+    ("cc-by-nc-sa", "creative", f"creative commons by nc sa{CC_VERSION}"),
+    ("cc-by-nd", "creative", f"creative commons by nd{CC_VERSION}"),
+    ("cc-by-sa", "creative", f"creative commons by sa{CC_VERSION}"),
+    ("cddl-1.0", "cddl", f"cddl({V}1 [01])?"),
+    ("eupl-1.2", "eupl", f"eupl({V}1 [12])?"),
+    ("gfdl-1.3", "fdl", f"(gfdl|gnu fdl)({V}1 [123])?"),
+    ("gpl", "gpl", "(gnu )?gpl"),
+    ("gpl", "general", "(gnu )?general public license"),
+    ("gpl-1.0", "gpl", f"(gnu )?gpl{V}1( 0)?"),
+    ("gpl-2.0", "gpl", f"(gnu )?gpl{V}2( 0)?"),
+    ("gpl-3.0", "gpl", f"(gnu )?gpl{V}3( 0)?"),
+    ("lgpl", "lgpl", "(gnu )?lgpl"),
+    ("lgpl-2.0", "lgpl", f"(gnu )?lgpl{V}2( 0)?"),
+    ("lgpl-2.1", "lgpl", f"(gnu )?lgpl{V}2 1"),
+    ("lgpl-3.0", "lgpl", f"(gnu )?lgpl{V}3( 0)?"),
+    ("lppl-1.3c", "lppl", f"lppl({V}1 3c?)?"),
+    ("mit", "mit", "mit licensed|mit style license"),
+    ("mpl-1.1", "mpl", f"mpl{V}1 1"),
+    ("mpl-2.0", "mpl", f"mpl{V}2( 0)?"),
+    ("mulanpsl-2.0", "mulan", f"mulan ?psl({V}2)?"),
+    ("odbl-1.0", "odbl", f"odbl({V}1 0)?"),
+    ("odc-by-1.0", "odc", f"odc by({V}1 0)?"),
+    ("ofl-1.1", "ofl", f"sil ofl({V}1 1)?|ofl{V}1 1"),
+    ("pddl-1.0", "pddl", f"pddl{V}1 0"),
+    ("psf-2.0", "psf", f"psf license({V}2)?"),
+    ("sspl-1.0", "sspl", f"sspl({V}1)?"),
+]
+
+#: Short forms that mean a licence only where something is put under it.
+GRANTED_FORMS = [
+    ("afl-3.0", "afl", f"afl({V}3 0)?"),
+    ("apache-2.0", "apache", f"apache({V}2)?"),
+    ("artistic-1.0", "artistic", f"artistic{V}1 0"),
+    ("bsd", "bsd", "bsd"),
+    ("cpl-1.0", "cpl", f"cpl({V}1 0)?"),
+    ("ecl-2.0", "ecl", f"ecl({V}2 0)?"),
+    ("epl-1.0", "epl", f"epl({V}1 0)?"),
+    ("epl-2.0", "epl", f"epl{V}2( 0)?"),
+    ("isc", "isc", "isc"),
+    ("mit", "mit", "mit"),
+    ("mpl-2.0", "mpl", "mpl"),
+    ("ms-pl", "ms", "ms pl"),
+    ("ms-rl", "ms", "ms rl"),
+    ("ncsa", "ncsa", "ncsa"),
+    ("ofl-1.1", "ofl", "ofl"),
+    ("osl-3.0", "osl", f"osl({V}3 0)?"),
+    ("upl-1.0", "upl", f"upl({V}1 0)?"),
+    ("zlib", "zlib", "zlib"),
+    ("zpl-2.1", "zpl", f"zpl({V}2 1)?"),
+]
+
 GRANT = "(licensed|released|distributed|available|published|provided) under( the)?( terms( and conditions)? of( the)?)?"
 AGREE = "(subject to|governed by|according to|in compliance with|see)( the)?( terms of( the)?)?"
 
@@ -123,11 +201,9 @@ GENERAL = [
 def signature_rules() -> list[Rule]:
     """All rules, most telling first."""
     rules = list(GENERAL)
-    for label, keyword, name in LICENCES:
-        rules += [
-            Rule(label, "spdx", f"spdx license identifier {label.translate({45: ' ', 46: ' '})}( only| or later)?", 5, 1.0),
-            Rule(label, keyword, f"{GRANT} ({name})", 4, 1.0),
-            Rule(label, keyword, f"{AGREE} ({name})", 3, 0.8),
-            Rule(label, keyword, f"({name})", 1, 0.6),
-        ]
+    for label in dict.fromkeys(label for label, _, _ in LICENCES + SHORT_FORMS):
+        rules.append(Rule(label, "spdx", f"spdx license identifier {label.translate({45: ' ', 46: ' '})}( only| or later)?", 5, 1.0))
+    for label, keyword, name in LICENCES + SHORT_FORMS:
+        rules += [Rule(label, keyword, f"{AGREE} ({name})", 3, 0.8), Rule(label, keyword, f"({name})", 1, 0.6)]
+    rules += [Rule(label, keyword, f"{GRANT} ({name})", 4, 1.0) for label, keyword, name in LICENCES + SHORT_FORMS + GRANTED_FORMS]
     return sorted(rules, key=lambda rule: -rule.priority)

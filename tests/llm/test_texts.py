@@ -55,6 +55,17 @@ def test_license_phrases_and_suppression(spark):
     assert [rows[k].n_words for k in range(7)] == [0, 0, 5, 11, 6, 4, 7]
 
 
+def test_short_forms_of_licenses(spark):
+    expected = {
+        "Licensed under CC BY-NC 4.0.": ["cc-by-nc"], "CC BY-SA": ["cc-by-sa"], "cc-by-nc-nd 3.0": ["cc-by-nc-nd"], "(CC BY 4.0)": ["cc-by-4.0"],
+        "It is GPLv3 code": ["gpl-3.0"], "GNU GPL": ["gpl"], "under LGPL-2.1": ["lgpl-2.1"], "GNU General Public License": ["gpl"],
+        "Apache 2.0": ["apache-2.0"], "Apache 2.4 server": [], "plain BSD license": ["bsd"], "BSD 3-Clause License": ["bsd-3-clause"],
+        "Released under MIT.": ["mit"], "He went to MIT": [], "EPL: 1-0": [], "available under the EPL 2.0": ["epl-2.0"],
+    }
+    rows = scan_licenses(documents(spark, [*expected]), {}).collect()
+    assert [[x.label for x in row.licenses] for row in sorted(rows)] == [*expected.values()]
+
+
 def test_languages_are_told_apart_on_texts_not_learned(spark):
     """The two languages are made up: one uses the letters a to m, the other n to z and é."""
     first, second = str.maketrans("0123456789w", "abcdefghijk"), str.maketrans("0123456789w", "nopqrstuvéz")

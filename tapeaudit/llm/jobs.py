@@ -3,25 +3,30 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeaudit.llm.byte_pairs import decoder, encode_texts, read_ranks
+from tapeaudit.llm.centroids import cluster_vectors
 from tapeaudit.llm.exact_copies import mark_copies
+from tapeaudit.llm.filter_audit import audit_filters
 from tapeaudit.llm.language_id import identifier, learn_languages
 from tapeaudit.llm.license_scan import scan_licenses
 from tapeaudit.llm.repeated_passages import remove_repeated_passages
 from tapeaudit.llm.similar_documents import similar_documents
 from tapeaudit.llm.source_mix import mix_sources, word_count
 from tapeaudit.llm.storage import text_session, written
+from tapeaudit.llm.token_files import read_token_files, write_token_files
 from tapeaudit.llm.toxicity import learn_toxicity, toxicity_scorer
 from tapeaudit.llm.url_filter import filter_urls
-from tapeaudit.session import table
+from tapeaudit.session import scratch_path, table
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 LICENSE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 VOCABULARY = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,3 +111,28 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     identify = identifier(spark, learn_languages(docs.where(~held_out)))
     found = docs.select("doc_id", held_out.alias("held_out"), identify(F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in all 120 orders."""
+    docs, labels = (table(text_session(spark), folder, name) for name in ("documents", "labels"))
+    return audit_filters(docs, labels)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster around one of 16 centroids, after three rounds."""
+    clustered = cluster_vectors(table(text_session(spark), folder, "embeddings"), clusters=16, rounds=3, scale=64)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    return clustered.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest)
+
+
+def packed_token_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to compact files and describe what those hold.
+
+    ``tokenizers`` is the folder of tokenizer files; TOKENIZER_DIR names it otherwise. Id 2 ends a document.
+    """
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER), encoding="utf-8") as file:
+        definition = file.read()
+    target = scratch_path(text_session(spark), f"token-files/{uuid.uuid4().hex}")
+    write_token_files(table(spark, folder, "documents"), definition, 2, target)
+    return read_token_files(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -47,15 +48,22 @@ def id_width(largest: int) -> int:
 
 def pack(ids: np.ndarray, width: int) -> bytes:
     """Ids one after another in ``width`` bits each, filled up to whole bytes."""
-    bits = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, count=width, bitorder="little")
+    whole = ids.astype("<u4").view(np.uint8).reshape(-1, 4)
+    if width % 8 == 0:
+        return whole[:, : width // 8].tobytes()
+    bits = np.unpackbits(whole, axis=1, count=width, bitorder="little")
     return np.packbits(bits.ravel(), bitorder="little").tobytes()
 
 
 def unpack(data: bytes, width: int, first_bit: int, count: int) -> np.ndarray:
-    """``count`` ids of ``pack``, the first one starting at ``first_bit`` of ``data``."""
-    bits = np.unpackbits(np.frombuffer(data, np.uint8), bitorder="little")[first_bit : first_bit + count * width]
+    """``count`` ids of ``pack``, the first one starting at ``first_bit`` (below 8) of ``data``."""
+    packed = np.frombuffer(data, np.uint8)
+    if width % 8 == 0:
+        packed = packed[: count * width // 8].reshape(count, width // 8)
+    else:
+        bits = np.unpackbits(packed, bitorder="little")[first_bit : first_bit + count * width]
+        packed = np.packbits(bits.reshape(count, width), axis=1, bitorder="little")
     whole = np.zeros((count, 4), np.uint8)
-    packed = np.packbits(bits.reshape(count, width), axis=1, bitorder="little")
     whole[:, : packed.shape[1]] = packed
     return whole.view("<u4").ravel()
 
@@ -76,17 +84,13 @@ def _in_order(chosen: np.ndarray, ids: np.ndarray, counts: np.ndarray, other_ids
 
 
 class Remembered(dict):
-    """The ids of pieces of text. Each piece is encoded once, together with others not seen before."""
+    """The ids of pieces of text. New pieces are encoded together; the more used half outlives a full memory."""
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         super().__init__()
         self.encode_new = encode
-        self.forget()
-
-    def forget(self) -> None:
-        self.clear()
         self.unseen: list[str] = []
-        self.ids, self.counts = np.empty(0, np.int32), np.empty(0, np.int64)
+        self.ids, self.counts, self.uses = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def __missing__(self, piece: str) -> int:
         self.unseen.append(piece)
@@ -96,15 +100,24 @@ class Remembered(dict):
     def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces, one after another, and how many each has."""
         if len(self) >= REMEMBERED:
-            self.forget()
+            self._forget_rare()
         numbers = np.fromiter(map(self.__getitem__, pieces), np.int64, len(pieces))
         if self.unseen:
             ids, counts = self.encode_new(self.unseen)
             self.ids, self.counts = np.append(self.ids, ids), np.append(self.counts, counts)
             self.unseen = []
+        self.uses = np.bincount(numbers, minlength=len(self)) + np.pad(self.uses, (0, len(self) - len(self.uses)))
         first = np.cumsum(self.counts) - self.counts
         return gathered(self.ids, first[numbers], self.counts[numbers]), self.counts[numbers]
 
+    def _forget_rare(self) -> None:
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[: REMEMBERED // 2])
+        pieces, first = list(self), np.cumsum(self.counts) - self.counts
+        self.clear()
+        self.update((pieces[k], number) for number, k in enumerate(kept))
+        self.ids, self.counts = gathered(self.ids, first[kept], self.counts[kept]), self.counts[kept]
+        self.uses = self.uses[kept] // 2
+
 
 class WordEncoder:
     """Encodes texts with a byte-level tokenizer that drops white space and keeps runs of letters whole.
@@ -165,6 +178,12 @@ class WordEncoder:
         return np.concatenate(found), totals
 
 
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The worker's encoder, kept from task to task with the words it knows."""
+    return WordEncoder(definition)
+
+
 def stretches(text: str) -> Iterator[str]:
     """A text in stretches of about CHARACTERS, cut at blanks."""
     start = 0
@@ -189,7 +208,7 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int, folder: str
     base = join(folder, "ids")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(shared.value), TaskContext.get().partitionId()
+        encoder, part = word_encoder(shared.value), TaskContext.get().partitionId()
         filesystem, path = resolve(base)
         filesystem.create_dir(path, recursive=True)
         name = f"{part:05d}-{uuid.uuid4().hex}.ids"

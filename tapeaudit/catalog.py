@@ -410,10 +410,10 @@ def approx_distinct_trades(spark, folder):
 
 # --- archives: zip contents ---------------------------------------------------------
 
-def select_archives(spark, folder):
-    """Every monthly bar archive whose name matches its folder's series, by month."""
+def select_archives(spark, folder, directory=None, symbol=None, interval=None):
+    """Monthly bar archives by month: those of a directory, symbol or interval, or all whose name fits their folder."""
     (ab,) = _tables(spark, folder, "archive_blobs")
-    return archives.select_archives(ab)
+    return archives.select_archives(ab, directory, symbol, interval)
 
 
 def archive_rows(spark, folder):
@@ -446,10 +446,14 @@ def checksum_log_text(spark, folder):
     return verify_job.verify_archives(spark, ab, _run_dir(spark, "checksum-log")).lines
 
 
-def extract_archives(spark, folder, overwrite: bool = False):
-    """Extract every monthly bar archive into header-first CSVs; return one row per member."""
+def extract_archives(spark, folder, symbol=None, interval=None, output_dir=None, overwrite: bool = True):
+    """Extract monthly bar archives into header-first CSVs; return one row per member.
+
+    All series are extracted unless a symbol or interval is named; a fresh folder is written unless one is given.
+    """
     (ab,) = _tables(spark, folder, "archive_blobs")
-    return extract_job.extract_archives(spark, ab, _run_dir(spark, "extracted"), overwrite=overwrite).members
+    target = output_dir or _run_dir(spark, "extracted")
+    return extract_job.extract_archives(spark, ab, target, symbol=symbol, interval=interval, overwrite=overwrite).members
 
 
 def extract_log(spark, folder):

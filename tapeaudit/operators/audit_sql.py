@@ -211,6 +211,18 @@ def _with(*ctes: str) -> str:
 _BAR_OR_DAY_NAME = _BAR_NAME.replace("(-part([0-9]+))?", "(?:-(?:0[1-9]|[12][0-9]|3[01]))?(-part([0-9]+))?")
 ALL_RECORDS_CTE = BAR_RECORDS_CTE.replace(_BAR_NAME, _BAR_OR_DAY_NAME)
 
+_SERIES_ISSUES = ["malformed_row_column_count", *(key for key, _, _ in _CHECKS if key.startswith("timestamp_"))]
+# All findings: those of monthly files, and those that the files of single days give record by record.
+_FULL_LEDGER_CTE = f"""
+of_months AS ({_with(BAR_RECORDS_CTE, _LEDGER_CTE)} SELECT * FROM ledger),
+stats AS ({_with(BAR_RECORDS_CTE, _LEDGER_CTE)} SELECT * FROM stats),
+of_days AS (
+  {_with(ALL_RECORDS_CTE, _findings_cte([key for key, _, _ in _CHECKS if key not in _SERIES_ISSUES]))}
+  SELECT market, dataset, symbol, interval, issue, year, month, part, file_path, row_no
+  FROM findings WHERE NOT regexp_matches(file_name, '{_BAR_NAME}')
+),
+ledger AS (SELECT * FROM of_months UNION ALL SELECT * FROM of_days)"""
+
 SCAN_BARS_SQL = _with(ALL_RECORDS_CTE) + """
 SELECT file_path, row_no, CAST(n_fields AS INTEGER) AS n_fields, n_fields <> 12 AS malformed, fields FROM records
 """
@@ -239,7 +251,7 @@ SELECT DISTINCT market, dataset, symbol, interval, CAST({_STEP_CASE} AS BIGINT)
 FROM bar_lines WHERE interval IN ({", ".join(f"'{k}'" for k in INTERVAL_STEP_US)})
 """
 
-TIME_PARSE_ISSUES_SQL = _with(BAR_RECORDS_CTE, _findings_cte(
+TIME_PARSE_ISSUES_SQL = _with(ALL_RECORDS_CTE, _findings_cte(
     ["open_time_parse_error", "close_time_parse_error", "open_time_unknown_unit", "close_time_unknown_unit"]
 )) + """
 SELECT file_path, row_no, issue, CASE WHEN issue LIKE 'open_%' THEN raw_open_time ELSE raw_close_time END AS raw FROM findings
@@ -251,21 +263,21 @@ SEQUENCE_ISSUES_SQL = _with(BAR_RECORDS_CTE, _findings_cte(
 SELECT file_path, row_no, issue, detail FROM findings
 """
 
-UNIT_MISMATCH_ISSUES_SQL = _with(BAR_RECORDS_CTE, _findings_cte(["open_close_time_unit_mismatch"])) + """
+UNIT_MISMATCH_ISSUES_SQL = _with(ALL_RECORDS_CTE, _findings_cte(["open_close_time_unit_mismatch"])) + """
 SELECT file_path, row_no, open_unit, close_unit FROM findings
 """
 
-CLOSE_TIME_ISSUES_SQL = _with(BAR_RECORDS_CTE, _findings_cte(["close_before_open", "close_time_mismatch"])) + """
+CLOSE_TIME_ISSUES_SQL = _with(ALL_RECORDS_CTE, _findings_cte(["close_before_open", "close_time_mismatch"])) + """
 SELECT file_path, row_no, issue, close_us, detail AS expected_us FROM findings
 """
 
-PRICE_ISSUES_SQL = _with(BAR_RECORDS_CTE, _findings_cte(
+PRICE_ISSUES_SQL = _with(ALL_RECORDS_CTE, _findings_cte(
     ["ohlc_parse_error", "ohlc_high_below_low", "ohlc_high_inconsistent", "ohlc_low_inconsistent"]
 )) + """
 SELECT file_path, row_no, issue FROM findings
 """
 
-VOLUME_TRADE_ISSUES_SQL = _with(BAR_RECORDS_CTE, _findings_cte(
+VOLUME_TRADE_ISSUES_SQL = _with(ALL_RECORDS_CTE, _findings_cte(
     ["volume_parse_error", "negative_volume", "trades_parse_error", "negative_trade_count"]
 )) + """
 SELECT file_path, row_no, issue FROM findings
@@ -280,11 +292,11 @@ UNION ALL
 SELECT file_path, 'malformed_row_column_count', row_no, CAST(n_fields AS BIGINT) FROM records WHERE n_fields <> 12
 """
 
-ISSUE_LEDGER_SQL = _with(BAR_RECORDS_CTE, _LEDGER_CTE) + """
+ISSUE_LEDGER_SQL = _with(_FULL_LEDGER_CTE) + """
 SELECT * FROM ledger
 """
 
-ISSUE_EXAMPLES_SQL = _with(BAR_RECORDS_CTE, _LEDGER_CTE) + """
+ISSUE_EXAMPLES_SQL = _with(_FULL_LEDGER_CTE) + """
 SELECT market, dataset, symbol, interval, issue, CAST(rank AS INTEGER) AS rank, file_path, row_no FROM (
   SELECT *, row_number() OVER (PARTITION BY market, dataset, symbol, interval, issue
     ORDER BY year, month, part, regexp_extract(file_path, '([^/]*)$', 1), file_path, row_no NULLS FIRST) AS rank
@@ -305,7 +317,7 @@ FROM ledger l LEFT JOIN stats s USING (market, dataset, symbol, interval)
 GROUP BY l.market, l.dataset, l.symbol, l.interval, l.issue
 """
 
-ISSUE_COUNTS_SQL = _with(BAR_RECORDS_CTE, _LEDGER_CTE) + """
+ISSUE_COUNTS_SQL = _with(_FULL_LEDGER_CTE) + """
 SELECT market, dataset, symbol, interval, issue, count, pct,
   CAST(row_number() OVER (PARTITION BY market, dataset, symbol, interval ORDER BY count DESC, issue) AS INTEGER) AS rank
 FROM (
@@ -315,14 +327,14 @@ FROM (
   GROUP BY l.market, l.dataset, l.symbol, l.interval, l.issue)
 """
 
-AUDIT_BY_SEGMENT_SQL = _with(BAR_RECORDS_CTE, _LEDGER_CTE) + """
+AUDIT_BY_SEGMENT_SQL = _with(_FULL_LEDGER_CTE) + """
 SELECT c.market, c.dataset, c.interval, c.issue, c.symbols, c.count, CAST(coalesce(r.rows_read, 0) AS BIGINT) AS rows_read,
   round(100.0 * c.count / greatest(coalesce(r.rows_read, 0), 1), 6) AS pct
 FROM (SELECT market, dataset, interval, issue, count(DISTINCT symbol) AS symbols, count(*) AS count FROM ledger GROUP BY ALL) c
 LEFT JOIN (SELECT market, dataset, interval, sum(rows_read) AS rows_read FROM stats GROUP BY ALL) r USING (market, dataset, interval)
 """
 
-TIMESTAMP_UNITS_SQL = _with(BAR_RECORDS_CTE) + """
+TIMESTAMP_UNITS_SQL = _with(ALL_RECORDS_CTE) + """
 SELECT market, dataset, symbol, interval, unit, count(*) AS count FROM (
   SELECT market, dataset, symbol, interval, open_unit AS unit FROM typed WHERE NOT malformed
   UNION ALL
@@ -336,7 +348,7 @@ SELECT market, dataset, symbol, interval, file_path, row_no, prev_open_us + step
 FROM annotated WHERE step_us IS NOT NULL AND delta_us > step_us
 """
 
-SERIES_COVERAGE_SQL = _with(BAR_RECORDS_CTE) + """
+SERIES_COVERAGE_SQL = _with(ALL_RECORDS_CTE) + """
 SELECT market, dataset, symbol, interval, min(open_us) AS first_us, max(open_us) AS last_us, count(*) AS bars,
   count(DISTINCT open_us) AS distinct_opens,
   CAST(floor((max(open_us) - min(open_us)) / any_value(step_us)) + 1 AS BIGINT) AS expected,

@@ -14,6 +14,7 @@ from tapeaudit.operators.audit import (
     CHECK_GROUPS,
     SERIES,
     annotated_bars,
+    audited_bars,
     file_level_findings,
     issue_ledger_frame,
     record_findings,
@@ -147,7 +148,7 @@ LEDGER_COLUMNS = [*SERIES, "issue", "year", "month", "part", "file_path", "row_n
 
 def issue_ledger(kline_lines: DataFrame, extracted_files: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Every finding of all 23 checks over all series, one row per finding."""
-    return issue_ledger_frame(annotated_bars(kline_lines, chunk_rows), extracted_files).select(*LEDGER_COLUMNS)
+    return issue_ledger_frame(audited_bars(kline_lines, chunk_rows), extracted_files).select(*LEDGER_COLUMNS)
 
 
 def first_findings(ledger: DataFrame, n: int = 15) -> DataFrame:
@@ -164,5 +165,5 @@ def first_findings(ledger: DataFrame, n: int = 15) -> DataFrame:
 
 def issue_examples(kline_lines: DataFrame, extracted_files: DataFrame, n: int = 15, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """The first ``n`` findings of each issue per series, in arrival order."""
-    ledger = issue_ledger_frame(annotated_bars(kline_lines, chunk_rows), extracted_files)
+    ledger = issue_ledger_frame(audited_bars(kline_lines, chunk_rows), extracted_files)
     return first_findings(ledger, n).select(*SERIES, "issue", F.col("rank").cast("int").alias("rank"), "file_path", "row_no")

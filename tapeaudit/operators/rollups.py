@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeaudit.functions.paths import bar_file_columns
-from tapeaudit.operators.audit import SERIES, annotated_bars, missing_header, record_checks, typed_records
+from tapeaudit.operators.audit import SERIES, annotated_bars, audited_bars, missing_header, of_one_day, record_checks, typed_records
 from tapeaudit.sources.inventory import bar_files
 from tapeaudit.sources.lines import DEFAULT_CHUNK_ROWS, bar_records
 
@@ -59,12 +59,12 @@ _READ = "__rows_read"
 def counts_in_one_pass(annotated: DataFrame, extracted_files: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """Finding counts per ``keys`` and issue, and rows read per ``keys``, from one aggregation.
 
-    Each record emits its firing checks plus a read marker, so findings and row
+    Each record emits its firing checks, and those of monthly files a read marker, so findings and row
     counts come out of the same map-side-combined aggregate; zero-byte files are
     counted from the listing. Returns (counts with symbols per group, rows read).
     """
     hits = [F.when(F.coalesce(pred, F.lit(False)), F.lit(key)) for key, pred, _ in record_checks()]
-    hits += [F.when(missing_header(), F.lit("missing_or_unexpected_header")), F.lit(_READ)]
+    hits += [F.when(missing_header(), F.lit("missing_or_unexpected_header")), F.when(~of_one_day(F.col("file_name")), F.lit(_READ))]
     group = list(dict.fromkeys([*keys, "symbol"]))
     exploded = annotated.select(*group, F.explode(F.array_compact(F.array(*hits))).alias("issue"))
     attrs = bar_file_columns(F.col("path"))
@@ -101,7 +101,7 @@ def audit_all_series(kline_lines: DataFrame, extracted_files: DataFrame, chunk_r
 
 def issue_counts(kline_lines: DataFrame, extracted_files: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Count and share per series and issue, ranked within the series by count then issue."""
-    counts, rows = counts_in_one_pass(annotated_bars(kline_lines, chunk_rows), extracted_files, SERIES)
+    counts, rows = counts_in_one_pass(audited_bars(kline_lines, chunk_rows), extracted_files, SERIES)
     rank = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("count"), "issue"))
     return _with_pct(counts, rows, SERIES).select(*SERIES, "issue", "count", "pct", rank.cast("int").alias("rank"))
 
@@ -109,13 +109,13 @@ def issue_counts(kline_lines: DataFrame, extracted_files: DataFrame, chunk_rows:
 def audit_by_segment(kline_lines: DataFrame, extracted_files: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Issue rates rolled up by market, dataset and interval across symbols."""
     seg = ["market", "dataset", "interval"]
-    counts, rows = counts_in_one_pass(annotated_bars(kline_lines, chunk_rows), extracted_files, seg)
+    counts, rows = counts_in_one_pass(audited_bars(kline_lines, chunk_rows), extracted_files, seg)
     return _with_pct(counts, rows, seg).select(*seg, "issue", "symbols", "count", "rows_read", "pct")
 
 
 def timestamp_units(kline_lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Histogram of epoch units over both time cells of well-formed records, per series."""
-    recs = typed_records(bar_records(kline_lines, chunk_rows)).where(~F.col("malformed"))
+    recs = typed_records(bar_records(kline_lines, chunk_rows, daily=True)).where(~F.col("malformed"))
     return (
         recs.select(*SERIES, F.explode(F.array("open_unit", "close_unit")).alias("unit"))
         .where(F.col("unit").isNotNull())
@@ -138,7 +138,7 @@ def series_gaps(kline_lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) ->
 
 def series_coverage(kline_lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Time covered, bars present, distinct open times and completeness per series."""
-    recs = typed_records(bar_records(kline_lines, chunk_rows)).where(
+    recs = typed_records(bar_records(kline_lines, chunk_rows, daily=True)).where(
         ~F.col("malformed") & F.col("open_us").isNotNull()
     )
     # Distinct open times first grouped by (series, open time): spreads a hot series

@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 from datetime import date, datetime
 
+import pytest
+
 from tapeaudit.operators import checksums, manifest
 from tapeaudit.operators import trades as trade_ops
-from tapeaudit.sources import exchange_info
+from tapeaudit.sources import archives, exchange_info
 from tapeaudit.sources import trades as trade_src
 
 WHEN = datetime(2025, 3, 1)
@@ -90,7 +92,7 @@ def test_symbol_listings_keep_every_entry_and_report_bad_documents(spark):
     # Made-up exchange-info documents; the third is cut off mid-text.
     docs = [
         ("spot", '{"timezone": "UTC", "symbols": [{"symbol": "AAAUSDT", "status": "TRADING"}, {"symbol": "BBBUSDT", "status": "BREAK"}, {"symbol": "AAAUSDT"}]}'),
-        ("spot", '{"symbols": [{"symbol": "AAAUSDT"}, {"symbol": 5}, {"symbol": "cccusdt "}]}'),
+        ("spot", '{"symbols": [{"symbol": "AAAUSDT"}, {"symbol": 5, "old": {"symbol": "AAA"}}, {"symbol": "cccusdt "}, {"symbol": null}, "x", 5]}'),
         ("spot", '{"symbols": [{"symbol": "AAAUSDT"}, {"symb'),
         ("um", '{"symbols": [{"symbol": "DDDUSDT"}]}'),
     ]
@@ -102,6 +104,27 @@ def test_symbol_listings_keep_every_entry_and_report_bad_documents(spark):
     assert changes == [(2, "BBBUSDT", "removed"), (2, "cccusdt ", "added")]
 
 
+def test_archives_are_selected_by_folder_and_series(spark):
+    names = ["abcusdt-1H-2025-03.ZIP", "ABCUSDT-1h-2024-12.zip", "ABCUSDT-1h-2025-01-05.zip", "ABCUSDT-1h-2025-01.zip.CHECKSUM", "ABCUSDT-1m-2025-01.zip", "XABCUSDT-1h-2025-01.zip"]
+    blobs = _blobs(spark, [(D + name, b"x") for name in names] + [(D + "old/ABCUSDT-1h-2025-02.zip", b"x"), ("elsewhere/ABCUSDT/1h/ABCUSDT-1h-2025-02.zip", b"x")])
+
+    def chosen(*args):
+        return [(r.path.rsplit("/", 1)[1], r.year, r.month) for r in archives.select_archives(blobs, *args).collect()]
+
+    monthly = [("ABCUSDT-1h-2024-12.zip", 2024, 12), ("abcusdt-1H-2025-03.ZIP", 2025, 3)]
+    assert chosen(D, "AbcUSDT", "1h") == monthly
+    assert chosen(None, "abcusdt", "1h") == [monthly[0], ("ABCUSDT-1h-2025-02.zip", 2025, 2), monthly[1]]
+    assert chosen(D.rstrip("/")) == monthly
+    assert chosen(D, "ABCUSDT", "1m") == [("ABCUSDT-1m-2025-01.zip", 2025, 1)]
+
+
+@pytest.mark.parametrize("month", ["00", "13"])
+def test_an_archive_of_no_real_month_is_an_error(spark, month):
+    blobs = _blobs(spark, [(f"{D}ABCUSDT-1h-2025-{month}.zip", b"x"), (D + "ABCUSDT-1h-2025-01.zip", b"x")])
+    with pytest.raises(ValueError, match="invalid month"):
+        archives.select_archives(blobs, D, "ABCUSDT", "1h")
+
+
 REQUEST = (
     "request_id long, requested_at timestamp_ntz, market string, dataset string, symbols array<string>, "
     "intervals array<string>, years array<int>, months array<int>, dates array<date>, start_date date, "

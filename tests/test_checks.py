@@ -5,8 +5,10 @@ Together with the scenario tests these cover all 23 issue keys and their near mi
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from bars import B, HEADER, SECOND, bar, spot_path
-from landing import landed_tables
+from landing import data_dir, landed_tables
 from tapeaudit.operators import findings, rollups
 from tapeaudit.sources.inventory import select_month_range
 
@@ -115,3 +117,31 @@ def test_month_range_selection_by_name(spark):
         "BTCUSDT-1s-2025-10-part10.csv",
         "btcusdt-1s-2025-11.csv",
     ]
+
+
+def test_ledger_holds_the_findings_of_single_days(spark):
+    """Files of one day add findings about single records, and leave the order of the series alone."""
+    month, day = spot_path("DAILY", "1s", "DAILY-1s-2025-10.csv"), spot_path("DAILY", "1s", "DAILY-1s-2025-10-01.csv")
+    kl, ef = landed_tables(spark, {
+        month: [HEADER, bar(B), bar(B + SECOND, volume=-1)],
+        day: [bar(B + 9 * SECOND, volume=-1), "1,2", bar(B, high="x")],
+        spot_path("ONLYDAYS", "1s", "ONLYDAYS-1s-2025-10-01.csv"): [bar(B, trades=-1)],
+    })
+    ledger = sorted((r.file_path, r.row_no, r.issue) for r in findings.issue_ledger(kl, ef).collect())
+    only = spot_path("ONLYDAYS", "1s", "ONLYDAYS-1s-2025-10-01.csv")
+    assert ledger == sorted([(month, 2, "negative_volume"), (day, 1, "negative_volume"), (day, 3, "ohlc_parse_error"), (only, 1, "negative_trade_count")])
+    counts = {(r.symbol, r.issue): (r["count"], r.pct) for r in rollups.issue_counts(kl, ef).collect()}
+    assert counts == {("DAILY", "negative_volume"): (2, 100.0), ("DAILY", "ohlc_parse_error"): (1, 50.0), ("ONLYDAYS", "negative_trade_count"): (1, 100.0)}
+    assert {(r.symbol, r.unit): r["count"] for r in rollups.timestamp_units(kl).collect()} == {("DAILY", "us"): 8, ("ONLYDAYS", "us"): 2}
+    assert {r.symbol: r.bars for r in rollups.series_coverage(kl).collect()} == {"DAILY": 4, "ONLYDAYS": 1}
+
+
+def test_ledger_is_the_union_of_the_single_checks(spark):
+    folder = f"{data_dir()}/sf0.1"
+    kl, ef = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("kline_lines", "extracted_files"))
+    single = findings.file_issues(kl, ef).select(F.col("path").alias("file_path"), "row_no", "issue")
+    for check in (findings.time_parse_issues, findings.sequence_issues, findings.close_time_issues, findings.price_issues, findings.volume_trade_issues):
+        single = single.unionByName(check(kl).select("file_path", "row_no", "issue"))
+    single = single.unionByName(findings.unit_mismatch_issues(kl).select("file_path", "row_no", F.lit("open_close_time_unit_mismatch").alias("issue")))
+    ledger = findings.issue_ledger(kl, ef).select("file_path", "row_no", "issue")
+    assert ledger.exceptAll(single).count() == 0 and single.exceptAll(ledger).count() == 0

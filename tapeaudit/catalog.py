@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeaudit.operators import backfill, bar_table, checksums, findings, manifest, rollups
+from tapeaudit.operators import backfill, bar_table, checksums, findings, manifest, rollups, series_checks, trade_checks
 from tapeaudit.operators import trades as trade_ops
 from tapeaudit.operators.columns import project_typed
 from tapeaudit.operators.sequence import number_in_order
@@ -365,6 +365,32 @@ def backfill_bars(spark, folder):
     return bar_table_jobs.backfill_bars(spark, ef, kl, ab, ma, _run_dir(spark, "backfill")).bars
 
 
+# --- bars held against each other -----------------------------------------------------
+
+def exchange_outages(spark, folder, share: float = 0.5):
+    """Times at which at least a share of a market's series stopped at once."""
+    (editions,) = _tables(spark, folder, "bar_editions")
+    return series_checks.exchange_outages(bar_table.clean_bars(editions), share)
+
+
+def price_spikes(spark, folder, limit: float = 0.1):
+    """Bars whose prices lie far off those of the bars around them."""
+    (editions,) = _tables(spark, folder, "bar_editions")
+    return series_checks.price_spikes(bar_table.clean_bars(editions), limit)
+
+
+def monthly_vs_daily_archives(spark, folder):
+    """Bars in which the monthly and the daily edition of a series disagree."""
+    (editions,) = _tables(spark, folder, "bar_editions")
+    return series_checks.monthly_vs_daily_archives(editions)
+
+
+def misfiled_series(spark, folder, share: float = 0.5):
+    """Bar files that hold another symbol's bars."""
+    (editions,) = _tables(spark, folder, "bar_editions")
+    return series_checks.misfiled_series(editions, share)
+
+
 # --- trades ------------------------------------------------------------------------
 
 def load_trades(spark, folder):
@@ -398,6 +424,18 @@ def trade_volume_by_bar(spark, folder):
     return trade_ops.trade_volume_by_bar(trades.load_trades(tl))
 
 
+def agg_trades_vs_trades(spark, folder):
+    """Every aggregate trade against the single trades in its id range."""
+    (tape,) = _tables(spark, folder, "trade_tape")
+    return trade_checks.agg_trades_vs_trades(trades.load_agg_trades(tape), trades.load_trades(tape))
+
+
+def spot_futures_basis(spark, folder):
+    """Every futures trade with the spot price of its symbol at that moment."""
+    (tape,) = _tables(spark, folder, "trade_tape")
+    return trade_checks.spot_futures_basis(trades.load_trades(tape))
+
+
 def approx_trade_price_quantiles(spark, folder):
     (tl,) = _tables(spark, folder, "trade_lines")
     return trade_ops.approx_trade_price_quantiles(trades.load_trades(tl))

@@ -7,11 +7,11 @@ import pytest
 from compare import compare, duckdb_over
 from landing import data_dir
 from tapeaudit import catalog
-from tapeaudit.operators import archive_sql, audit_sql, bar_table_sql, trade_sql
+from tapeaudit.operators import archive_sql, audit_sql, bar_table_sql, series_checks_sql, trade_checks_sql, trade_sql
 from tapeaudit.plans import combine_sql
 from tapeaudit.sources import selection_sql
 
-TABLES = ["kline_lines", "trade_lines", "extracted_files", "archive_blobs", "exchange_info", "download_requests", "replacement_log", "mirror_archives", "exchange_info_feed"]
+TABLES = ["kline_lines", "trade_lines", "extracted_files", "archive_blobs", "exchange_info", "download_requests", "replacement_log", "mirror_archives", "exchange_info_feed", "bar_editions", "trade_tape"]
 
 PAIRS = [
     (catalog.scan_bars, audit_sql.SCAN_BARS_SQL),
@@ -60,6 +60,12 @@ PAIRS = [
     (catalog.refresh_archives, bar_table_sql.REFRESH_ARCHIVES_SQL),
     (catalog.archive_destinations, bar_table_sql.ARCHIVE_DESTINATIONS_SQL),
     (catalog.symbol_status_history, bar_table_sql.SYMBOL_STATUS_HISTORY_SQL),
+    (catalog.exchange_outages, series_checks_sql.EXCHANGE_OUTAGES_SQL),
+    (catalog.price_spikes, series_checks_sql.PRICE_SPIKES_SQL),
+    (catalog.monthly_vs_daily_archives, series_checks_sql.MONTHLY_VS_DAILY_SQL),
+    (catalog.misfiled_series, series_checks_sql.MISFILED_SERIES_SQL),
+    (catalog.agg_trades_vs_trades, trade_checks_sql.AGG_TRADES_VS_TRADES_SQL),
+    (catalog.spot_futures_basis, trade_checks_sql.SPOT_FUTURES_BASIS_SQL),
 ]
 
 

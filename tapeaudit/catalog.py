@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tapeaudit.operators import backfill, bar_table, checksums, findings, manifest, rollups, series_checks, trade_checks
 from tapeaudit.operators import trades as trade_ops
+from tapeaudit.operators import volume_bars as volumes
 from tapeaudit.operators.columns import project_typed
 from tapeaudit.operators.sequence import number_in_order
 from tapeaudit.plans import archive_bars
@@ -436,6 +437,12 @@ def spot_futures_basis(spark, folder):
     return trade_checks.spot_futures_basis(trades.load_trades(tape))
 
 
+def volume_bars(spark, folder, count: int = 100):
+    """Price bars of equal traded volume for every market and symbol."""
+    (tl,) = _tables(spark, folder, "trade_lines")
+    return volumes.volume_bars(trades.load_trades(tl), count)
+
+
 def approx_trade_price_quantiles(spark, folder):
     (tl,) = _tables(spark, folder, "trade_lines")
     return trade_ops.approx_trade_price_quantiles(trades.load_trades(tl))

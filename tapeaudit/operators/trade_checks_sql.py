@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the checks over ``trade_tape``."""
+"""Reference SQL (DuckDB dialect) for the checks over ``trade_tape`` and for bars of equal volume."""
 
 from __future__ import annotations
 
@@ -38,3 +38,24 @@ SELECT f.symbol, f.trade_id, f.time_us, f.price AS futures_price, s.trade_id AS
   s.price AS spot_price, f.price - s.price AS basis
 FROM futures f ASOF LEFT JOIN spot s ON s.symbol = f.symbol AND s.time_us <= f.time_us
 """
+
+#: Quantities are counted in whole units of 1e-8.
+VOLUME_BARS_SQL = f"""WITH single AS (
+  WITH {TRADES_CTE.strip()}
+  SELECT *, CAST(round(qty * 1e8) AS HUGEINT) AS units FROM trades WHERE trade_id IS NOT NULL AND time_us IS NOT NULL AND price IS NOT NULL AND qty > 0
+  QUALIFY row_number() OVER (PARTITION BY market, symbol, trade_id ORDER BY file_path, line_no) = 1
+),
+placed AS (
+  SELECT *, CAST(sum(units) OVER (PARTITION BY market, symbol) AS HUGEINT) AS total,
+    CAST(sum(units) OVER (PARTITION BY market, symbol ORDER BY time_us, trade_id) AS HUGEINT) AS until
+  FROM single
+),
+parts AS (
+  SELECT *, least(until * 100, total * (place + 1)) - greatest((until - units) * 100, total * place) AS part
+  FROM placed, range(100) AS r(place) WHERE (until - units) * 100 < total * (place + 1) AND until * 100 > total * place
+)
+SELECT market, symbol, place + 1 AS bar, min(time_us) AS start_us, max(time_us) AS end_us,
+  first(price ORDER BY time_us, trade_id) AS open, max(price) AS high, min(price) AS low, last(price ORDER BY time_us, trade_id) AS close,
+  any_value(total)::DOUBLE / 1e10 AS volume, sum(price * part::DOUBLE / 1e10) AS quote_volume, count(*) AS trades
+FROM parts GROUP BY market, symbol, place
+"""

@@ -66,6 +66,7 @@ PAIRS = [
     (catalog.misfiled_series, series_checks_sql.MISFILED_SERIES_SQL),
     (catalog.agg_trades_vs_trades, trade_checks_sql.AGG_TRADES_VS_TRADES_SQL),
     (catalog.spot_futures_basis, trade_checks_sql.SPOT_FUTURES_BASIS_SQL),
+    (catalog.volume_bars, trade_checks_sql.VOLUME_BARS_SQL),
 ]
 
 

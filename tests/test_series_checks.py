@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+from fractions import Fraction
 from statistics import median
 
 import pytest
 
-from tapeaudit.operators import series_checks, trade_checks
+from tapeaudit.operators import series_checks, trade_checks, volume_bars
 
 BARS = "market string, dataset string, symbol string, interval string, open_us long, high double, low double, close double"
 MINUTE = 60_000_000
@@ -18,6 +19,7 @@ def short_slices(monkeypatch):
     monkeypatch.setattr(series_checks, "SLICE_BARS", 4)
     monkeypatch.setattr(series_checks, "DAY_US", 5 * MINUTE)
     monkeypatch.setattr(trade_checks, "HOUR_US", 7)
+    monkeypatch.setattr(volume_bars, "HOUR_US", 7)
 
 
 def series(spark, symbol, minutes, interval="1m", dataset="klines", market="spot"):
@@ -99,3 +101,26 @@ def test_basis_takes_the_latest_spot_trade(spark):
     found = trade_checks.spot_futures_basis(spark.createDataFrame(rows, TRADES)).collect()
     assert sorted((r.trade_id, r.spot_trade_id, r.spot_time_us, r.basis) for r in found if r.spot_trade_id) == [(2, 4, 20, 0.5), (3, 1, 10, 0.5), (4, 4, 20, 0.0), (5, 5, 90, 1.0)]
     assert [(r.trade_id, r.spot_price, r.basis) for r in found if not r.spot_trade_id] == [(1, None, None)]
+
+
+def test_volume_bars_split_trades_exactly(spark):
+    rng = random.Random(11)
+    trades = [(i, rng.randrange(300), rng.randrange(1, 50) / 2, rng.choice(["0.1", "0.3", "7.00000001", "25"])) for i in range(200)]
+    rows = [("spot", "A", "f", i, i, price, float(qty), t) for i, t, price, qty in trades]
+    rows += [("spot", "A", "g", 1, 0, 1.0, 1e6, 5), ("spot", "A", "f", 900, 900, 1.0, 0.0, 5), ("spot", "A", "f", 901, 901, None, 5.0, 5), ("um", "A", "f", 1, 1, 2.0, 1.0, 5)]
+    total = sum(Fraction(qty) for *_, qty in trades)
+    parts, start = {}, Fraction(0)
+    for i, t, price, qty in sorted(trades, key=lambda x: (x[1], x[0])):
+        end = start + Fraction(qty)
+        for bar in range(8):
+            part = min(end, total * (bar + 1) / 8) - max(start, total * bar / 8)
+            if part > 0:
+                parts.setdefault(bar + 1, []).append((t, price, part))
+        start = end
+    found = volume_bars.volume_bars(spark.createDataFrame(rows, TRADES), count=8).collect()
+    assert len(found) == 16 and {(r.trades, r.open, r.volume) for r in found if r.market == "um"} == {(1, 2.0, 0.125)}
+    for r in (r for r in found if r.market == "spot"):
+        mine = parts[r.bar]
+        assert (r.start_us, r.end_us, r.open, r.close, r.trades) == (mine[0][0], mine[-1][0], mine[0][1], mine[-1][1], len(mine))
+        assert (r.high, r.low) == (max(p for _, p, _ in mine), min(p for _, p, _ in mine))
+        assert r.volume == pytest.approx(float(total / 8)) and r.quote_volume == pytest.approx(float(sum(Fraction(p) * q for _, p, q in mine)))

@@ -42,10 +42,13 @@ def _with_root(tree: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of the distinct pieces that two fingerprints have in common, 0 to 1 (Dice)."""
-    pieces_a, pieces_b = (F.array_distinct(F.split(_tree(x), "[,;/]")) for x in (a, b))
+    """Share of the distinct pieces that two fingerprints have in common, 0 to 1 (Dice).
+
+    Blank lines are no pieces, so different texts without any other line have nothing in common.
+    """
+    pieces_a, pieces_b = (F.array_remove(F.array_distinct(F.split(_tree(x), "[,;/]")), "") for x in (a, b))
     common = F.size(F.array_intersect(pieces_a, pieces_b))
-    return F.when(_root(a) == _root(b), F.lit(1.0)).otherwise(2 * common / (F.size(pieces_a) + F.size(pieces_b)))
+    return F.when(_root(a) == _root(b), F.lit(1.0)).otherwise(2 * common / F.greatest(F.size(pieces_a) + F.size(pieces_b), F.lit(1)))
 
 
 def changed_paragraphs(a: Column, b: Column) -> Column:

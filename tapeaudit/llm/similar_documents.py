@@ -60,11 +60,16 @@ def one_of_each_group(
 ) -> DataFrame:
     """``docs`` with all its columns, but only the smallest id of each group of linked documents.
 
-    Documents without an id always stay, and so do documents without words.
+    Rows are told apart by id and text: of several rows with one id, only the near copies go. A missing
+    id counts as the smallest. Documents without words always stay. Rows alike in both id and text stay
+    or go together; ``drop_copies`` leaves one of them.
     """
-    groups = similar_documents(docs, id_col, text_col, shingle, percent)
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__dropped"))
-    return docs.join(dropped, docs[id_col] == F.col("__dropped"), "left_anti")
+    # Arrow tells columns that may be null from others; nullif makes this one like the id.
+    text_hash = F.nullif(F.xxhash64(text_col), F.lit(0)).alias("text_hash")
+    row = F.struct(F.col(id_col).alias("id"), text_hash)
+    groups = similar_documents(docs.select(row.alias("row"), F.col(text_col).alias("text")), "row", "text", shingle, percent)
+    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__dropped")).distinct()
+    return docs.join(dropped, row == F.col("__dropped"), "left_anti")
 
 
 def _indexed(docs: DataFrame, id_col: str, text_col: str, shingle: int, percent: int) -> DataFrame:

@@ -86,3 +86,13 @@ def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, ["x"]).where("false")
     for operator in (remove_repeated_passages, mark_copies, drop_copies, similar.similar_documents, similar.one_of_each_group):
         assert operator(docs).count() == 0
+
+
+def test_near_copies_go_by_row_and_not_by_id(spark):
+    base, clean = prose(21, 200), prose(22, 200)
+    near = [base + f" end{k}" for k in range(4)]
+    rows = [(1, base), (7, near[0]), (7, clean), (None, near[1]), (None, near[2]), (None, prose(23, 100)), (9, None), (9, "")]
+    left = similar.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = [row.text for row in left]
+    assert len(left) == 5 and sum(text in (base, *near) for text in texts) == 1
+    assert clean in texts and prose(23, 100) in texts and None in texts and "" in texts

@@ -107,3 +107,18 @@ def test_pipeline_keeps_clean_documents_and_all_columns(spark):
     assert len(texts) == len(set(texts))
     mixed = pipeline.STAGES[3][1](spark, docs, "")
     assert mixed.columns == docs.columns and mixed.count() > 0
+
+
+def test_pipeline_stages_keep_columns_that_operators_use_themselves(spark):
+    import corpus_pipeline as pipeline
+
+    names = ["target", "copies", "finish", "source_size", "queue", "document", "row", "digest", "a.b"]
+    rows = [(i, prose(i, 50), "de" if i % 2 else None, f"s{i % 2}", 50, *["kept"] * len(names)) for i in range(20)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"`{name}` string" for name in names)
+    docs = spark.createDataFrame([*rows, (90, None, None, None, 0, *["x"] * len(names)), (91, "12 !", None, "s1", 0, *["x"] * len(names))], schema)
+    for _, stage in pipeline.STAGES[:4]:
+        docs = stage(spark, docs, "")
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", *names]
+        assert {tuple(row[5:]) for row in docs.collect()} == {tuple(["kept"] * len(names))}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string")).unionByName(docs.limit(1).withColumn("text", F.lit("")))
+    assert pipeline.STAGES[0][1](spark, unlabelled, "").where("text = ''").count() == 0

@@ -129,6 +129,12 @@ def test_fingerprints_test_equality_and_locate_edits(spark):
     assert rows[0]["at"] == [] and rows[1]["at"] == [1]
 
 
+def test_blank_lines_are_nothing_in_common(spark):
+    pairs = [("a\n", ""), ("One.\n", "Two.\n"), ("\n", ""), ("One.\n\nTwo.", "One.\nThree.\n"), ("x\n", "x")]
+    marks = spark.createDataFrame(pairs, "a string, b string").select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b"))).alias("near"))
+    assert [row.near for row in marks.collect()] == [0, 0, 0, 0.5, 1]
+
+
 def test_words_have_the_same_bounds_in_sql_and_python(spark):
     from tapeaudit.llm.source_mix import word_count
 

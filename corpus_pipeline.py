@@ -24,11 +24,11 @@ from tapeaudit.session import table
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts in which no language can be told: null, empty or without a letter.
 
-    The languages are learned from the labelled documents; without any, all documents stay.
+    Texts with a letter all stay, whatever their language. The languages are learned from the labelled documents.
     """
     model = learn_languages(docs)
     if not model.automata:
-        return docs
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(identifier(text_session(spark), model)(F.col("text"))["lang"] != UNKNOWN)
 
 
@@ -47,8 +47,9 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def weighted_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Mix the sources by weight: documents of small, heavy sources repeat, others may drop out."""
     text_session(spark)
-    sized = docs.withColumn("__size", word_count(F.col("text")))
-    return in_mix_order(mix_sources(sized, size_col="__size")).select(docs.columns)
+    whole = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("document")
+    sized = docs.select("doc_id", F.col("source").alias("queue"), word_count(F.col("text")).alias("size"), whole)
+    return in_mix_order(mix_sources(sized, source_col="queue")).select("document.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

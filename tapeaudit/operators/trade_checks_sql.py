@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the checks over ``trade_tape`` and for bars of equal volume."""
+"""Reference SQL (DuckDB dialect) for the checks over ``trade_tape`` and for bars built from trades."""
 
 from __future__ import annotations
 
@@ -59,3 +59,14 @@ SELECT market, symbol, place + 1 AS bar, min(time_us) AS start_us, max(time_us)
   any_value(total)::DOUBLE / 1e10 AS volume, sum(price * part::DOUBLE / 1e10) AS quote_volume, count(*) AS trades
 FROM parts GROUP BY market, symbol, place
 """
+
+MINUTE_BARS_SQL = f"""WITH {TRADES_CTE.strip()},
+single AS (
+  SELECT *, time_us - time_us % 60000000 AS open_us FROM trades
+  WHERE trade_id IS NOT NULL AND time_us IS NOT NULL AND price IS NOT NULL AND qty IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY market, symbol, trade_id ORDER BY file_path, line_no) = 1
+)
+SELECT market, symbol, open_us, first(price ORDER BY time_us, trade_id) AS open, max(price) AS high, min(price) AS low,
+  last(price ORDER BY time_us, trade_id) AS close, sum(qty) AS volume, sum(price * qty) AS quote_volume, count(*) AS trades
+FROM single GROUP BY market, symbol, open_us
+"""

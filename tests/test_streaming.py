@@ -84,3 +84,39 @@ def test_a_header_that_lands_alone_belongs_to_its_rows(spark, scratch_dir):
         whole.where(part).coalesce(1).write.mode("append").parquet(landing)
         found = _run(spark, landing, listing, state)
     assert found == sorted(tuple(r) for r in rollups.audit_all_series(whole, listing).collect())
+
+
+def test_trade_bars_are_corrected_by_late_trades(spark, scratch_dir):
+    """The trades are made up: a copy that counts lands last and moves its trade to another minute."""
+    from tapeaudit.streaming import trade_bars
+
+    minute = 60_000_000
+    start = 1_740_000_000_000_000 // minute * minute
+
+    def lines(name, *trades):
+        path = f"extracted/spot/trades/ABCUSDT/{name}"
+        return [(path, n, f"{i},{price},{qty},1,{t},True,True", datetime(2025, 3, 1)) for n, (i, price, qty, t) in enumerate(trades, start=1)]
+
+    steps = [
+        lines("ABCUSDT-trades-2025-03.csv", (1, 10, 1, start), (2, 12, 2, start + 5), (3, 9, 1, start + minute)),
+        lines("ABCUSDT-trades-2025-04.csv", (4, 20, 1, start + 3), (4, 21, 5, start + 3), ("x", 1, 1, start), (5, "nan", 1, start)),
+        lines("ABCUSDT-trades-2025-02.csv", (3, 9.5, 1, start + 7), (0, 11, 1, start - 1)),
+        lines("notes.csv", (7, 1, 1, start)),
+    ]
+    landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    seen = []
+    for step in steps:
+        frame = spark.createDataFrame(step, LINES)
+        frame.unionByName(frame.limit(1)).coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(LINES).option("maxFilesPerTrigger", 1).parquet(landing)
+        trade_bars.run_trade_bar_stream(spark, stream, state).awaitTermination()
+        rows = trade_bars.current_bars(spark, state).collect()
+        seen.append({(r.open_us - start) // minute: (r.open, r.high, r.low, r.close, r.volume, r.quote_volume, r.trades) for r in rows})
+    first, second = (10, 12, 10, 12, 3, 34, 2), (10, 20, 10, 12, 4, 54, 3)
+    last = {-1: (11, 11, 11, 11, 1, 11, 1), 0: (10, 20, 9.5, 9.5, 5, 63.5, 4)}
+    assert seen == [{0: first, 1: (9, 9, 9, 9, 1, 9, 1)}, {0: second, 1: (9, 9, 9, 9, 1, 9, 1)}, last, last]
+
+    # A batch that runs again after a stop replaces what it had written.
+    again = spark.createDataFrame(steps[2], LINES)
+    trade_bars._handler(state)(again, 2)
+    assert {(r.open_us - start) // minute: r.trades for r in trade_bars.current_bars(spark, state).collect()} == {-1: 1, 0: 4}

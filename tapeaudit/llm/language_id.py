@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -14,21 +14,33 @@ from pyspark.sql import functions as F
 from tapeaudit.llm.pretokens import LETTER, classes
 
 UNKNOWN = "und"
-#: Texts are parsed in stretches of so many characters, side by side.
+#: Texts are parsed in stretches of so many characters, side by side; ``phrases`` joins them again.
 STRETCH = 256
 CHARACTERS = 2_000_000
-#: Distinct letters told apart; rarer ones share a symbol.
-LETTERS = 200
+#: States: no such phrase, and between two phrases. Symbols: beyond a text's end, and no letter.
 DEAD, START = 0, 1
-PADDING, GAP, RARE = 0, 1, 2
+PADDING, GAP = 0, 1
+SYMBOL_BITS = 21
 
 
-class LanguageModel(NamedTuple):
-    """``symbols`` by code point; by language, an automaton and the size of its text."""
+class Automaton(NamedTuple):
+    """The suffix automaton of a language's text: its steps by state and symbol, sorted.
+
+    It has at most three steps per character, 12 bytes each, however many letters the language has.
+    """
+
+    steps: np.ndarray
+    targets: np.ndarray
+    characters: int
 
-    symbols: np.ndarray
-    automata: dict[str, np.ndarray]
-    characters: dict[str, int]
+    def follow(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        wanted = state << SYMBOL_BITS | symbol
+        at = np.searchsorted(self.steps, wanted)
+        return np.where(self.steps[at] == wanted, self.targets[at], DEAD)
+
+
+class LanguageModel(NamedTuple):
+    automata: dict[str, Automaton]
 
 
 def learn_languages(
@@ -36,65 +48,66 @@ def learn_languages(
 ) -> LanguageModel:
     """Build a suffix automaton of labelled text for each language.
 
-    The sample is bounded: the first ``characters`` characters of ``documents`` documents per
-    language, taken in the order of a hash of their ids. Rows without text or language count
-    for nothing; without any row the model knows no language.
+    The sample is bounded: ``characters`` characters per language, an equal share from the beginning
+    of each of ``documents`` documents (or of all, if there are fewer), taken in the order of a hash of
+    their ids. Rows without text or language count for nothing; without any row the model knows no
+    language. A model takes about a megabyte per language.
     """
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null")
+    rows = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text <> ''")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     chosen = rows.select("id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents)
-    sample = rows.join(F.broadcast(chosen), ["id", "lang"]).where("text is not null")
-    texts: dict[str, str] = {}
-    for row in sorted(sample.select("lang", "place", "text").collect(), key=lambda r: (r["lang"], r["place"], r["text"])):
-        texts[row["lang"]] = (texts.get(row["lang"], "") + " " + row["text"])[:characters]
-    symbols = _symbols(texts.values())
-    coded = {lang: symbols[_points(text)] for lang, text in texts.items()}
-    return LanguageModel(symbols, {lang: _automaton(x, int(symbols.max()) + 1) for lang, x in coded.items()}, {lang: len(x) for lang, x in coded.items()})
-
-
-def _points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
-
-
-def _symbols(texts) -> np.ndarray:
-    """Small letters by frequency, capitals like them, and one symbol for all that is no letter."""
-    frequent = [c for c, _ in Counter(c for text in texts for c in text.lower() if c.isalpha()).most_common(LETTERS)]
-    symbols = np.where(classes() == LETTER, RARE, GAP).astype(np.uint8)
-    for number, letter in enumerate(frequent, start=RARE + 1):
-        for form in {letter, letter.upper()}:
-            if len(form) == 1:
-                symbols[ord(form)] = number
-    return symbols
-
-
-def _automaton(text: np.ndarray, width: int) -> np.ndarray:
-    """The suffix automaton of ``text``: the next state by state and symbol, DEAD if none."""
-    size = 2 * len(text) + 2
-    step = np.zeros((size, width), np.int32)
-    link, length = [0] * size, [0] * size
-    last, states = START, START + 1
+    chosen = chosen.withColumn("share", (characters / F.count("*").over(Window.partitionBy("lang"))).cast("int"))
+    chosen = chosen.withColumnsRenamed({"id": "chosen_id", "lang": "chosen_lang"})
+    same = F.col("id").eqNullSafe(F.col("chosen_id")) & (F.col("lang") == F.col("chosen_lang"))
+    begins = rows.join(F.broadcast(chosen), same).select("lang", "place", F.left("text", "share").alias("begin"))
+    sample = begins.groupBy("lang", "place").agg(F.min("begin").alias("begin")).collect()
+    texts: dict[str, list[str]] = {}
+    for row in sorted(sample):
+        texts.setdefault(row["lang"], []).append(row["begin"])
+    return LanguageModel({lang: _automaton(symbols(" ".join(begins))) for lang, begins in texts.items()})
+
+
+@lru_cache(maxsize=1)
+def _folded() -> np.ndarray:
+    """The symbol of each code point: letters stand for their small form, all else is a gap."""
+    letters = np.flatnonzero(classes() == LETTER)
+    folded = np.full(len(classes()), GAP, np.uint32)
+    folded[letters] = [ord(small) if len(small := chr(c).lower()) == 1 else c for c in letters.tolist()]
+    return folded
+
+
+def symbols(text: str) -> np.ndarray:
+    return _folded()[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
+
+
+def _automaton(text: np.ndarray) -> Automaton:
+    step: list[dict[int, int]] = [{}, {}]
+    link, length, last = [DEAD, DEAD], [0, 0], START
     for symbol in text.tolist():
-        new, states = states, states + 1
-        length[new] = length[last] + 1
-        at = last
-        while at and not step[at, symbol]:
-            step[at, symbol] = new
+        new, at = len(step), last
+        step.append({})
+        link.append(START)
+        length.append(length[last] + 1)
+        while at and symbol not in step[at]:
+            step[at][symbol] = new
             at = link[at]
-        link[new] = START
         if at:
-            target = int(step[at, symbol])
+            target = step[at][symbol]
             if length[target] != length[at] + 1:
-                copy, states = states, states + 1
-                length[copy], step[copy], link[copy] = length[at] + 1, step[target], link[target]
-                while at and step[at, symbol] == target:
-                    step[at, symbol] = copy
+                copy = len(step)
+                step.append(dict(step[target]))
+                link.append(link[target])
+                length.append(length[at] + 1)
+                while at and step[at].get(symbol) == target:
+                    step[at][symbol] = copy
                     at = link[at]
-                link[target] = copy
-                target = copy
+                link[target] = target = copy
             link[new] = target
         last = new
-    step[:, PADDING] = np.arange(size)
-    return step[:states].copy()
+    edges = np.array(sorted((state << SYMBOL_BITS | symbol, target) for state, steps in enumerate(step) for symbol, target in steps.items()), np.int64)
+    # One step beyond all others, so that every search ends within the table.
+    edges = np.concatenate([edges.reshape(-1, 2), [[np.iinfo(np.int64).max, DEAD]]])
+    return Automaton(edges[:, 0].copy(), edges[:, 1].astype(np.int32), len(text))
 
 
 def identifier(spark: SparkSession, model: LanguageModel):
@@ -127,39 +140,64 @@ def identifier(spark: SparkSession, model: LanguageModel):
 
 
 def _identified(texts: list[str], model: LanguageModel) -> list[tuple[str, float]]:
+    coded = symbols("".join(texts))
     sizes = np.array([len(text) for text in texts])
-    stretches = -(-sizes // STRETCH)
-    symbols = model.symbols[_points("".join(texts))]
-    padded = np.zeros(stretches.sum() * STRETCH, np.uint8)
-    begins = np.cumsum(stretches * STRETCH) - stretches * STRETCH
-    padded[np.arange(len(symbols)) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)] = symbols
-    owner = np.repeat(np.arange(len(texts)), stretches)
-    lanes = np.ascontiguousarray(padded.reshape(-1, STRETCH).T)
-
-    has_letter = np.bincount(owner, (lanes > GAP).any(axis=0), minlength=len(texts)) > 0
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    has_letter = np.bincount(owner, coded > GAP, minlength=len(texts)) > 0
     names = sorted(model.automata)
     if not names:
         return [(UNKNOWN, 0.0)] * len(texts)
-    costs = np.array([
-        np.bincount(owner, _phrases(lanes, model.automata[lang]), minlength=len(texts)) * np.log(model.characters[lang] + 1) for lang in names
-    ])
+    costs = np.array([phrases(coded, sizes, model.automata[lang]) * np.log(model.automata[lang].characters + 1) for lang in names])
     best = costs.argmin(axis=0)
     ranked = np.sort(costs, axis=0)
     score = 1 - ranked[0] / np.maximum(ranked[1], 1e-9) if len(names) > 1 else np.ones(len(texts))
     return [(names[b], float(s)) if known else (UNKNOWN, 0.0) for b, s, known in zip(best, score, has_letter, strict=True)]
 
 
-def _phrases(lanes: np.ndarray, step: np.ndarray) -> np.ndarray:
-    """Number of phrases of each column of ``lanes``; all columns take a step at a time."""
-    width, flat = step.shape[1], step.ravel()
+def phrases(coded: np.ndarray, sizes: np.ndarray, language: Automaton, stretch: int = STRETCH) -> np.ndarray:
+    """The number of longest phrases that each text takes, one after another.
+
+    ``coded`` holds the texts' symbols, ``sizes`` their lengths. Stretches of all texts are parsed at
+    once, as if a phrase began with each. Then each parse goes on into the next stretch until
+    both begin a phrase at the same place; from there on they agree. Texts in which two parses
+    never meet within a stretch are parsed again in one piece.
+    """
+    stretches = -(-sizes // stretch)
+    owner = np.repeat(np.arange(len(sizes)), stretches)
+    padded = np.zeros(stretches.sum() * stretch, np.int64)
+    begins = np.cumsum(stretches * stretch) - stretches * stretch
+    padded[np.arange(len(coded)) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)] = coded
+    lanes = np.ascontiguousarray(padded.reshape(-1, stretch).T)
+
     state = np.full(lanes.shape[1], START, np.int64)
-    phrases = np.zeros(lanes.shape[1], np.int64)
-    for symbol in lanes:
-        following = flat[state * width + symbol]
-        ended = np.flatnonzero(following == DEAD)
-        phrases[ended] += state[ended] != START
-        again = step[START, symbol[ended]]
-        phrases[ended] += again == DEAD  # a symbol the language lacks is a phrase of its own
-        following[ended] = np.where(again == DEAD, START, again)
-        state = following.astype(np.int64)
-    return phrases + (state != START)
+    starts = np.zeros(lanes.shape, bool)
+    for place, symbol in enumerate(lanes):
+        state, starts[place] = _advance(language, state, symbol)
+    counts = np.bincount(owner, starts.sum(axis=0), minlength=len(sizes))
+
+    going = np.flatnonzero(owner[1:] == owner[:-1])
+    state = state[going]
+    for place in range(stretch):
+        symbol = lanes[place, going + 1]
+        state, begun = _advance(language, state, symbol)
+        own = starts[place, going + 1]
+        apart = (symbol != PADDING) & ~(begun & own)
+        np.add.at(counts, owner[going[apart]], begun[apart].astype(int) - own[apart])
+        going, state = going[apart], state[apart]
+        if not len(going):
+            return counts
+    again = np.unique(owner[going])
+    whole = np.isin(np.repeat(np.arange(len(sizes)), sizes), again)
+    counts[again] = phrases(coded[whole], sizes[again], language, int(sizes[again].max()))
+    return counts
+
+
+def _advance(language: Automaton, state: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The states after one more symbol each, and where a phrase begins with it."""
+    following = language.follow(state, symbol)
+    begun = (following == DEAD) | (state == START)
+    ended = np.flatnonzero((following == DEAD) & (state != START))
+    following[ended] = language.follow(np.full(len(ended), START), symbol[ended])
+    # A symbol that the language lacks is a phrase of its own.
+    following = np.where(symbol == PADDING, state, np.where(following == DEAD, START, following))
+    return following, begun & (symbol != PADDING)

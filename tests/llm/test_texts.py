@@ -78,6 +78,47 @@ def test_languages_are_told_apart_on_texts_not_learned(spark):
     assert all(0 <= row.found.score <= 1 for row in found)
 
 
+def test_phrases_equal_a_plain_cross_parse():
+    import random
+
+    import numpy as np
+
+    from tapeaudit.llm.language_id import _automaton, phrases, symbols
+
+    def plain(text: str, known: str) -> int:
+        count = place = 0
+        while place < len(text):
+            size = 1
+            while place + size < len(text) and text[place : place + size + 1] in known:
+                size += 1
+            place, count = place + size, count + 1
+        return count
+
+    rng = random.Random(1)
+    for stretch in (1, 3, 16, 256):
+        letters = "abcd"[: rng.randrange(2, 5)]
+        known = "".join(rng.choices(letters, k=rng.randrange(1, 400)))
+        texts = ["".join(rng.choices(letters + "x", k=rng.randrange(300))) for _ in range(9)] + ["", known, known * 3, known[5:] + known]
+        found = phrases(symbols("".join(texts)), np.array([len(text) for text in texts]), _automaton(symbols(known)), stretch)
+        assert found.tolist() == [plain(text, known) for text in texts]
+
+
+def test_languages_with_thousands_of_letters_are_told_apart(spark):
+    """The languages are made up of Chinese characters and Korean syllables, 3000 of each; two share their letters but not their words."""
+    import random
+
+    rng = random.Random(2)
+    words = {"zh": ["".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(2)) for _ in range(900)], "ko": ["".join(chr(0xAC00 + rng.randrange(3000)) for _ in range(3)) for _ in range(900)]}
+    words["zx"] = [word[::-1] for word in words["zh"]]
+    learned = [(i, " ".join(rng.choices(words[lang], k=200)), lang) for lang in words for i in range(30)]
+    learned += [(99, " ".join(rng.choices(words["ko"], k=60_000)), "zh")]
+    model = learn_languages(spark.createDataFrame(learned, "doc_id long, text string, lang string"))
+    assert all(automaton.characters <= 30_100 and len(automaton.steps) <= 3 * automaton.characters for automaton in model.automata.values())
+    expected = [*words] * 5
+    found = documents(spark, [" ".join(rng.choices(words[lang], k=40)) for lang in expected]).select("doc_id", identifier(spark, model)(F.col("text")).alias("found"))
+    assert [row.found.lang for row in sorted(found.collect())] == expected
+
+
 def test_top_passages_equal_a_recursive_search():
     import numpy as np
 

@@ -24,19 +24,33 @@ SYMBOL_BITS = 21
 
 
 class Automaton(NamedTuple):
-    """The suffix automaton of a language's text: its steps by state and symbol, sorted.
+    """The suffix automaton of a language's text, as a hash table of its steps by state and symbol.
 
-    It has at most three steps per character, 12 bytes each, however many letters the language has.
+    It has at most three steps per character and eight slots of 16 bytes per step, however many letters
+    the language has.
     """
 
     steps: np.ndarray
     targets: np.ndarray
     characters: int
 
-    def follow(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+    def follow(self, state: np.ndarray | int, symbol: np.ndarray) -> np.ndarray:
         wanted = state << SYMBOL_BITS | symbol
-        at = np.searchsorted(self.steps, wanted)
-        return np.where(self.steps[at] == wanted, self.targets[at], DEAD)
+        slot = _slot(wanted, len(self.steps))
+        reached = self.targets[slot]
+        missed = np.flatnonzero(self.steps[slot] != wanted)
+        slot, wanted = slot[missed], wanted[missed]
+        while len(missed):
+            found = self.steps[slot]
+            reached[missed] = np.where(found == wanted, self.targets[slot], DEAD)
+            other = np.flatnonzero((found != wanted) & (found != 0))
+            missed, wanted, slot = missed[other], wanted[other], (slot[other] + 1) & (len(self.steps) - 1)
+        return reached
+
+
+def _slot(step: np.ndarray, slots: int) -> np.ndarray:
+    """Where the search for a step begins; ``slots`` is a power of two."""
+    return ((step * -7046029254386353131) >> 32) & (slots - 1)
 
 
 class LanguageModel(NamedTuple):
@@ -51,7 +65,7 @@ def learn_languages(
     The sample is bounded: ``characters`` characters per language, an equal share from the beginning
     of each of ``documents`` documents (or of all, if there are fewer), taken in the order of a hash of
     their ids. Rows without text or language count for nothing; without any row the model knows no
-    language. A model takes about a megabyte per language.
+    language. A model takes up to 16 megabytes per language, 4 as a rule.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text <> ''")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
@@ -64,7 +78,7 @@ def learn_languages(
     texts: dict[str, list[str]] = {}
     for row in sorted(sample):
         texts.setdefault(row["lang"], []).append(row["begin"])
-    return LanguageModel({lang: _automaton(symbols(" ".join(begins))) for lang, begins in texts.items()})
+    return LanguageModel({lang: _automaton(symbols([" ".join(begins)])[0]) for lang, begins in texts.items()})
 
 
 @lru_cache(maxsize=1)
@@ -76,8 +90,13 @@ def _folded() -> np.ndarray:
     return folded
 
 
-def symbols(text: str) -> np.ndarray:
-    return _folded()[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
+def symbols(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of all texts, one after another, and how many each has. What stands between two letters is one gap."""
+    folded = _folded()[np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)]
+    owner = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
+    kept = np.ones(len(folded), bool)
+    kept[1:] = (folded[1:] != GAP) | (folded[:-1] != GAP) | (owner[1:] != owner[:-1])
+    return folded[kept].astype(np.int64), np.bincount(owner[kept], minlength=len(texts))
 
 
 def _automaton(text: np.ndarray) -> Automaton:
@@ -104,10 +123,14 @@ def _automaton(text: np.ndarray) -> Automaton:
                 link[target] = target = copy
             link[new] = target
         last = new
-    edges = np.array(sorted((state << SYMBOL_BITS | symbol, target) for state, steps in enumerate(step) for symbol, target in steps.items()), np.int64)
-    # One step beyond all others, so that every search ends within the table.
-    edges = np.concatenate([edges.reshape(-1, 2), [[np.iinfo(np.int64).max, DEAD]]])
-    return Automaton(edges[:, 0].copy(), edges[:, 1].astype(np.int32), len(text))
+    slots = 4 << sum(map(len, step)).bit_length()
+    keys = np.array([state << SYMBOL_BITS | symbol for state, steps in enumerate(step) for symbol in steps], np.int64)
+    table, targets = [0] * slots, np.zeros(slots, np.int64)
+    for key, slot, target in zip(keys.tolist(), _slot(keys, slots).tolist(), (target for steps in step for target in steps.values()), strict=True):
+        while table[slot]:
+            slot = (slot + 1) % slots
+        table[slot], targets[slot] = key, target
+    return Automaton(np.array(table, np.int64), targets, len(text))
 
 
 def identifier(spark: SparkSession, model: LanguageModel):
@@ -140,8 +163,7 @@ def identifier(spark: SparkSession, model: LanguageModel):
 
 
 def _identified(texts: list[str], model: LanguageModel) -> list[tuple[str, float]]:
-    coded = symbols("".join(texts))
-    sizes = np.array([len(text) for text in texts])
+    coded, sizes = symbols(texts)
     owner = np.repeat(np.arange(len(texts)), sizes)
     has_letter = np.bincount(owner, coded > GAP, minlength=len(texts)) > 0
     names = sorted(model.automata)
@@ -160,7 +182,7 @@ def phrases(coded: np.ndarray, sizes: np.ndarray, language: Automaton, stretch:
     ``coded`` holds the texts' symbols, ``sizes`` their lengths. Stretches of all texts are parsed at
     once, as if a phrase began with each. Then each parse goes on into the next stretch until
     both begin a phrase at the same place; from there on they agree. Texts in which two parses
-    never meet within a stretch are parsed again in one piece.
+    never meet within a stretch are parsed again in longer ones.
     """
     stretches = -(-sizes // stretch)
     owner = np.repeat(np.arange(len(sizes)), stretches)
@@ -173,6 +195,7 @@ def phrases(coded: np.ndarray, sizes: np.ndarray, language: Automaton, stretch:
     starts = np.zeros(lanes.shape, bool)
     for place, symbol in enumerate(lanes):
         state, starts[place] = _advance(language, state, symbol)
+    starts &= lanes != PADDING
     counts = np.bincount(owner, starts.sum(axis=0), minlength=len(sizes))
 
     going = np.flatnonzero(owner[1:] == owner[:-1])
@@ -188,16 +211,17 @@ def phrases(coded: np.ndarray, sizes: np.ndarray, language: Automaton, stretch:
             return counts
     again = np.unique(owner[going])
     whole = np.isin(np.repeat(np.arange(len(sizes)), sizes), again)
-    counts[again] = phrases(coded[whole], sizes[again], language, int(sizes[again].max()))
+    counts[again] = phrases(coded[whole], sizes[again], language, 4 * stretch)
     return counts
 
 
 def _advance(language: Automaton, state: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The states after one more symbol each, and where a phrase begins with it."""
     following = language.follow(state, symbol)
-    begun = (following == DEAD) | (state == START)
-    ended = np.flatnonzero((following == DEAD) & (state != START))
-    following[ended] = language.follow(np.full(len(ended), START), symbol[ended])
+    dead = following == DEAD
+    begun = dead | (state == START)
+    ended = np.flatnonzero(dead)
+    again = language.follow(START, symbol[ended])
     # A symbol that the language lacks is a phrase of its own.
-    following = np.where(symbol == PADDING, state, np.where(following == DEAD, START, following))
-    return following, begun & (symbol != PADDING)
+    following[ended] = np.where(again == DEAD, START, again)
+    return following, begun

@@ -81,8 +81,6 @@ def test_languages_are_told_apart_on_texts_not_learned(spark):
 def test_phrases_equal_a_plain_cross_parse():
     import random
 
-    import numpy as np
-
     from tapeaudit.llm.language_id import _automaton, phrases, symbols
 
     def plain(text: str, known: str) -> int:
@@ -99,7 +97,7 @@ def test_phrases_equal_a_plain_cross_parse():
         letters = "abcd"[: rng.randrange(2, 5)]
         known = "".join(rng.choices(letters, k=rng.randrange(1, 400)))
         texts = ["".join(rng.choices(letters + "x", k=rng.randrange(300))) for _ in range(9)] + ["", known, known * 3, known[5:] + known]
-        found = phrases(symbols("".join(texts)), np.array([len(text) for text in texts]), _automaton(symbols(known)), stretch)
+        found = phrases(*symbols(texts), _automaton(symbols([known])[0]), stretch)
         assert found.tolist() == [plain(text, known) for text in texts]
 
 
@@ -113,7 +111,7 @@ def test_languages_with_thousands_of_letters_are_told_apart(spark):
     learned = [(i, " ".join(rng.choices(words[lang], k=200)), lang) for lang in words for i in range(30)]
     learned += [(99, " ".join(rng.choices(words["ko"], k=60_000)), "zh")]
     model = learn_languages(spark.createDataFrame(learned, "doc_id long, text string, lang string"))
-    assert all(automaton.characters <= 30_100 and len(automaton.steps) <= 3 * automaton.characters for automaton in model.automata.values())
+    assert all(automaton.characters <= 30_100 and len(automaton.steps) <= 24 * automaton.characters for automaton in model.automata.values())
     expected = [*words] * 5
     found = documents(spark, [" ".join(rng.choices(words[lang], k=40)) for lang in expected]).select("doc_id", identifier(spark, model)(F.col("text")).alias("found"))
     assert [row.found.lang for row in sorted(found.collect())] == expected

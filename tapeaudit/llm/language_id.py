@@ -21,6 +21,8 @@ CHARACTERS = 2_000_000
 DEAD, START = 0, 1
 PADDING, GAP = 0, 1
 SYMBOL_BITS = 21
+#: So many letters and languages get tables without empty slots to search, at most 16 megabytes each.
+TABLE_LETTERS, TABLE_LANGUAGES = 62, 16
 
 
 class Automaton(NamedTuple):
@@ -33,8 +35,13 @@ class Automaton(NamedTuple):
     steps: np.ndarray
     targets: np.ndarray
     characters: int
+    #: For few languages of few letters: each symbol's column, and the next state by state and column.
+    columns: np.ndarray | None = None
+    table: np.ndarray | None = None
 
     def follow(self, state: np.ndarray | int, symbol: np.ndarray) -> np.ndarray:
+        if self.table is not None:
+            return self.table[state * (TABLE_LETTERS + 2) + self.columns[symbol]].astype(np.int64)
         wanted = state << SYMBOL_BITS | symbol
         slot = _slot(wanted, len(self.steps))
         reached = self.targets[slot]
@@ -48,6 +55,19 @@ class Automaton(NamedTuple):
         return reached
 
 
+def with_table(language: Automaton) -> Automaton:
+    """The automaton with a table of all states and letters, unless it has too many letters."""
+    states, letters = np.divmod(language.steps[language.steps > 0], 1 << SYMBOL_BITS)
+    known = np.unique(letters)
+    if len(known) > TABLE_LETTERS + 1:
+        return language
+    columns = np.zeros(1 << SYMBOL_BITS, np.uint8)
+    columns[known] = np.arange(1, len(known) + 1)
+    table = np.zeros((int(language.targets.max()) + 1, TABLE_LETTERS + 2), np.int32)
+    table[states, columns[letters]] = language.targets[language.steps > 0]
+    return language._replace(columns=columns, table=table.ravel())
+
+
 def _slot(step: np.ndarray, slots: int) -> np.ndarray:
     """Where the search for a step begins; ``slots`` is a power of two."""
     return ((step * -7046029254386353131) >> 32) & (slots - 1)
@@ -78,7 +98,8 @@ def learn_languages(
     texts: dict[str, list[str]] = {}
     for row in sorted(sample):
         texts.setdefault(row["lang"], []).append(row["begin"])
-    return LanguageModel({lang: _automaton(symbols([" ".join(begins)])[0]) for lang, begins in texts.items()})
+    automata = {lang: _automaton(symbols([" ".join(begins)])[0]) for lang, begins in texts.items()}
+    return LanguageModel(automata if len(automata) > TABLE_LANGUAGES else {lang: with_table(x) for lang, x in automata.items()})
 
 
 @lru_cache(maxsize=1)

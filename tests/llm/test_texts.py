@@ -81,7 +81,7 @@ def test_languages_are_told_apart_on_texts_not_learned(spark):
 def test_phrases_equal_a_plain_cross_parse():
     import random
 
-    from tapeaudit.llm.language_id import _automaton, phrases, symbols
+    from tapeaudit.llm.language_id import _automaton, phrases, symbols, with_table
 
     def plain(text: str, known: str) -> int:
         count = place = 0
@@ -97,8 +97,9 @@ def test_phrases_equal_a_plain_cross_parse():
         letters = "abcd"[: rng.randrange(2, 5)]
         known = "".join(rng.choices(letters, k=rng.randrange(1, 400)))
         texts = ["".join(rng.choices(letters + "x", k=rng.randrange(300))) for _ in range(9)] + ["", known, known * 3, known[5:] + known]
-        found = phrases(*symbols(texts), _automaton(symbols([known])[0]), stretch)
-        assert found.tolist() == [plain(text, known) for text in texts]
+        language = _automaton(symbols([known])[0])
+        for same in (language, with_table(language)):
+            assert phrases(*symbols(texts), same, stretch).tolist() == [plain(text, known) for text in texts]
 
 
 def test_languages_with_thousands_of_letters_are_told_apart(spark):

@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeaudit.operators import backfill, bar_table, checksums, findings, manifest, rollups, series_checks, trade_checks
+from tapeaudit.operators import backfill, bar_table, checksums, correlations, findings, manifest, rollups, series_checks, trade_checks, trading_gaps
 from tapeaudit.operators import trades as trade_ops
 from tapeaudit.operators import volume_bars as volumes
 from tapeaudit.operators.columns import project_typed
@@ -392,6 +392,19 @@ def misfiled_series(spark, folder, share: float = 0.5):
     return series_checks.misfiled_series(editions, share)
 
 
+def gaps_while_trading(spark, folder):
+    """Missing bars of every gap, by whether the symbol traded at the time."""
+    kl, feed = _tables(spark, folder, "kline_lines", "exchange_info_feed")
+    counting = exchange_info.symbol_documents(feed).where("symbols is not null")
+    return trading_gaps.gaps_while_trading(rollups.series_gaps(kl), exchange_info.symbol_status_history(feed), counting)
+
+
+def symbol_correlations(spark, folder, least: int = 30):
+    """Correlation of returns for every pair of bar series of a market and interval."""
+    (kl,) = _tables(spark, folder, "kline_lines")
+    return correlations.symbol_correlations(bar_table.clean_bars(kl), least)
+
+
 # --- trades ------------------------------------------------------------------------
 
 def load_trades(spark, folder):

@@ -1,8 +1,9 @@
-"""Reference SQL (DuckDB dialect) for the checks that hold bars of ``bar_editions`` against each other."""
+"""Reference SQL (DuckDB dialect) for the checks that hold bars against each other or against listings."""
 
 from __future__ import annotations
 
-from tapeaudit.operators.bar_table_sql import _CLEAN
+from tapeaudit.operators.audit_sql import _STEP_CASE, SERIES_GAPS_SQL
+from tapeaudit.operators.bar_table_sql import _CLEAN, SYMBOL_STATUS_HISTORY_SQL
 
 _BARS = _CLEAN.replace("kline_lines", "bar_editions")
 _SERIES = "market, dataset, symbol, interval"
@@ -74,3 +75,35 @@ SELECT file_path, symbol, other_symbol, any_value(bars) AS bars, count(*) AS sha
 FROM held JOIN others USING (kind, open_us, open, high, low, close, volume) JOIN sizes USING (file_path)
 WHERE symbol <> other_symbol GROUP BY file_path, symbol, other_symbol HAVING count(*) >= 0.5 * any_value(bars)
 """
+
+#: Lists every missing bar and looks up its time.
+GAPS_WHILE_TRADING_SQL = f"""WITH gaps AS ({SERIES_GAPS_SQL}),
+runs AS ({SYMBOL_STATUS_HISTORY_SQL}),
+counting AS (
+  SELECT market, min(epoch_us(fetched_at)) AS known_us FROM exchange_info_feed
+  WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND json_type(body, '$.symbols') = 'ARRAY' ELSE false END GROUP BY market
+),
+absent AS (
+  SELECT g.*, gap_start_us + unnest(range(missing)) * ({_STEP_CASE}) AS t FROM gaps g WHERE missing > 0
+)
+SELECT a.market, a.dataset, a.symbol, a.interval, a.file_path, a.row_no, a.gap_start_us, a.gap_end_us, a.missing,
+  count(*) FILTER (WHERE r.market IS NOT NULL AND r.status IS NOT DISTINCT FROM 'TRADING') AS trading,
+  count(*) FILTER (WHERE r.market IS NOT NULL AND r.status IS DISTINCT FROM 'TRADING') AS halted,
+  count(*) FILTER (WHERE r.market IS NULL AND a.t >= c.known_us) AS unlisted,
+  count(*) FILTER (WHERE c.known_us IS NULL OR a.t < c.known_us) AS unknown
+FROM absent a LEFT JOIN counting c ON c.market = a.market LEFT JOIN runs r
+  ON r.market = a.market AND r.symbol = upper(a.symbol) AND epoch_us(r.valid_from) <= a.t AND (r.valid_to IS NULL OR a.t < epoch_us(r.valid_to))
+GROUP BY ALL
+"""
+
+SYMBOL_CORRELATIONS_SQL = f"""WITH {_CLEAN},
+returns AS (
+  SELECT b.market, b.interval, b.symbol, b.open_us, b.close / a.close - 1 AS change
+  FROM clean b JOIN clean a ON a.market = b.market AND a.dataset = b.dataset AND a.symbol = b.symbol AND a.interval = b.interval AND a.open_us = b.open_us - b.step_us
+  WHERE b.dataset = 'klines' AND a.close <> 0 AND isfinite(b.close / a.close)
+)
+SELECT a.market, a.interval, a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS returns,
+  CASE WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change) THEN corr(a.change, b.change) END AS correlation
+FROM returns a JOIN returns b ON a.market = b.market AND a.interval = b.interval AND a.open_us = b.open_us AND a.symbol < b.symbol
+GROUP BY ALL HAVING count(*) >= 30
+"""

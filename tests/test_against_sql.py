@@ -64,6 +64,8 @@ PAIRS = [
     (catalog.price_spikes, series_checks_sql.PRICE_SPIKES_SQL),
     (catalog.monthly_vs_daily_archives, series_checks_sql.MONTHLY_VS_DAILY_SQL),
     (catalog.misfiled_series, series_checks_sql.MISFILED_SERIES_SQL),
+    (catalog.gaps_while_trading, series_checks_sql.GAPS_WHILE_TRADING_SQL),
+    (catalog.symbol_correlations, series_checks_sql.SYMBOL_CORRELATIONS_SQL),
     (catalog.agg_trades_vs_trades, trade_checks_sql.AGG_TRADES_VS_TRADES_SQL),
     (catalog.spot_futures_basis, trade_checks_sql.SPOT_FUTURES_BASIS_SQL),
     (catalog.volume_bars, trade_checks_sql.VOLUME_BARS_SQL),

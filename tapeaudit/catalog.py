@@ -22,6 +22,7 @@ from tapeaudit.operators.columns import project_typed
 from tapeaudit.operators.sequence import number_in_order
 from tapeaudit.plans import archive_bars
 from tapeaudit.plans import bar_table as bar_table_jobs
+from tapeaudit.plans import corrections, deliveries
 from tapeaudit.plans import extract as extract_job
 from tapeaudit.plans import incremental
 from tapeaudit.plans import loads
@@ -533,6 +534,18 @@ def refresh_archives(spark, folder):
     return refresh.refresh_archives(spark, ab, ma, f"{run}/landing", f"{run}/statuses")
 
 
+def apply_corrections(spark, folder):
+    """Bars that the source's corrected archives add, change or remove."""
+    ab, ma = _tables(spark, folder, "archive_blobs", "mirror_archives")
+    return corrections.apply_corrections(spark, ab, ma, _run_dir(spark, "corrections")).changes
+
+
+def deliver_requests(spark, folder):
+    """The bars of every archive that the download requests ask for."""
+    dr, ei, ab, ma = _tables(spark, folder, "download_requests", "exchange_info", "archive_blobs", "mirror_archives")
+    return deliveries.deliver_requests(spark, dr, ei, ab, ma, _run_dir(spark, "deliveries")).bars
+
+
 def _cutoffs(arrivals: DataFrame, runs: int) -> list:
     """``runs - 1`` arrival-time cut-offs that split the listed files into steps."""
     if runs <= 1:

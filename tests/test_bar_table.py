@@ -5,13 +5,15 @@ from __future__ import annotations
 import hashlib
 import io
 import zipfile
-from datetime import datetime
+from datetime import date, datetime
 
 from bars import HEADER, SECOND, B, bar, spot_path
 from landing import landed_tables
 from tapeaudit.operators import audit, bar_table, manifest
 from tapeaudit.plans.archive_bars import archives_to_bars
 from tapeaudit.plans.bar_table import backfill_bars, write_clean_bars
+from tapeaudit.plans.corrections import apply_corrections
+from tapeaudit.plans.deliveries import deliver_requests
 from tapeaudit.plans.extract import extract_archives, write_summary
 from tapeaudit.plans.refresh import refresh_archives
 from tapeaudit.sources import files
@@ -105,13 +107,16 @@ def test_status_runs_skip_documents_without_symbols(spark):
     assert [(r.from_document, r.status, r.valid_to and r.valid_to.day, r.documents) for r in runs] == [(0, "TRADING", 5, 2), (4, "BREAK", 6, 1), (6, None, None, 2)]
 
 
+REQUESTS = (
+    "request_id long, requested_at timestamp_ntz, market string, dataset string, symbols array<string>, intervals array<string>, years array<int>, "
+    "months array<int>, dates array<date>, start_date date, end_date date, skip_monthly boolean, skip_daily boolean, with_checksum boolean, folder string"
+)
+
+
 def test_destinations_follow_folder_and_date_range(spark):
     day = datetime(2025, 1, 1).date()
     rows = [(n, WHEN, "spot", "trades", ["a"], None, None, None, None, day, end, False, True, True, folder) for n, (folder, end) in enumerate([("/x/", day), ("", None), ("y", day)])]
-    requests = spark.createDataFrame(rows, (
-        "request_id long, requested_at timestamp_ntz, market string, dataset string, symbols array<string>, intervals array<string>, years array<int>, "
-        "months array<int>, dates array<date>, start_date date, end_date date, skip_monthly boolean, skip_daily boolean, with_checksum boolean, folder string"
-    ))
+    requests = spark.createDataFrame(rows, REQUESTS)
     info = spark.createDataFrame([], "snapshot_id long, market string, fetched_at timestamp_ntz, body string")
     found = {r.destination for r in manifest.archive_destinations(requests, info).where("path like '%2025-01.zip'").collect()}
     place, dates, name = "data/spot/monthly/trades/A/", "2025-01-01_2025-01-01/", "A-trades-2025-01.zip"
@@ -150,3 +155,38 @@ def test_archives_become_one_audited_table(spark, scratch_dir):
     assert [r.archive for r in result.errors.collect()] == [damaged]
     assert [r.line for r in result.malformed.collect()] == ["short,line"]
     assert {"timestamp_gap", "malformed_row_column_count"} <= {r.issue for r in result.issues.collect()}
+
+
+def test_corrections_reach_the_bar_table_once(spark, scratch_dir):
+    """The source's monthly archive changes one bar, drops one, and adds one that a daily archive held already."""
+    monthly = "data/spot/monthly/klines/AAAUSDT/1h/AAAUSDT-1h-2025-10.zip"
+    daily = "data/spot/daily/klines/AAAUSDT/1h/AAAUSDT-1h-2025-10-01.zip"
+    old = zipped(a=[HEADER, bar(B), bar(B + HOUR), bar(B + 2 * HOUR)])
+    new = zipped(a=[HEADER, bar(B), bar(B + HOUR, close="1.1"), bar(B + 3 * HOUR), bar(B + 4 * HOUR), bar(B + 5 * HOUR, low="9")])
+    other = {daily: zipped(a=[bar(B + 3 * HOUR)]), "data/spot/daily/klines/AAAUSDT/1h/AAAUSDT-1h-2025-10-02.zip": b"no archive"}
+    source = blobs(spark, with_sidecar(monthly, new))
+    first = apply_corrections(spark, blobs(spark, {monthly: old} | other), source, f"{scratch_dir}/first")
+    changes = {(r.open_us - B) // HOUR: (r.change, r.close, r.archive) for r in first.changes.collect()}
+    assert changes == {1: ("changed", 1.1, monthly), 2: ("removed", 1.5, monthly), 4: ("added", 1.5, monthly)}
+    assert sorted((r.open_us - B) // HOUR for r in first.bars.collect()) == [0, 1, 3, 4]
+    assert [r.archive for r in first.errors.collect()] == ["data/spot/daily/klines/AAAUSDT/1h/AAAUSDT-1h-2025-10-02.zip"]
+    assert apply_corrections(spark, blobs(spark, {monthly: new} | other), source, f"{scratch_dir}/second").changes.isEmpty()
+
+
+def test_requests_get_the_bars_of_confirmed_archives(spark, scratch_dir):
+    """The held copy of the first day is damaged and the source's is used; nobody confirms the second day."""
+    folder = "data/spot/daily/klines/AAAUSDT/1h/AAAUSDT-1h-2025-10-0"
+    monthly = "data/spot/monthly/klines/AAAUSDT/1h/AAAUSDT-1h-2025-10.zip"
+    held = blobs(spark, {f"{folder}1.zip": b"damaged"} | with_sidecar(monthly, zipped(a=[bar(B, close="1.2"), bar(B + 40 * 24 * HOUR)])))
+    day = zipped(a=[bar(B), bar(B + HOUR), bar(B + HOUR, close="1.1"), "1,2"])
+    source = blobs(spark, with_sidecar(f"{folder}1.zip", day) | {f"{folder}2.zip": day} | with_sidecar(f"{folder}3.zip", b"no archive"))
+    first, last = date(2025, 10, 1), date(2025, 10, 3)
+    rows = [(n, WHEN, "spot", "klines", ["aaausdt"], ["1h"], [2025], [10], None, first, last, skip, False, n == 1, "mine") for n, skip in enumerate([False, True])]
+    info = spark.createDataFrame([], "snapshot_id long, market string, fetched_at timestamp_ntz, body string")
+    result = deliver_requests(spark, spark.createDataFrame(rows, REQUESTS), info, held, source, scratch_dir)
+    bars = sorted((r.request_id, (r.open_us - B) // HOUR, r.close, r.archive) for r in result.bars.collect())
+    assert bars == [(0, 0, 1.2, monthly), (0, 1, 1.1, f"{folder}1.zip"), (0, 960, 1.5, monthly), (1, 0, 1.5, f"{folder}1.zip"), (1, 1, 1.1, f"{folder}1.zip")]
+    assert {r.archive: r.reason for r in result.problems.collect()} == {f"{folder}2.zip": "MISSING_CHECKSUM", f"{folder}3.zip": "unreadable archive: BadZipFile"}
+    saved = {r.path for r in files.archive_files(spark, f"{scratch_dir}/landing").collect()}
+    place = "landing/mine/data/spot/daily/klines/AAAUSDT/1h/2025-10-01_2025-10-03/AAAUSDT-1h-2025-10-0"
+    assert saved == {f"{place}{n}.zip{end}" for n in (1, 3) for end in ("", ".CHECKSUM")}

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime
 from fractions import Fraction
-from statistics import median
+from itertools import combinations
+from statistics import correlation, median
 
 import pytest
 
-from tapeaudit.operators import series_checks, trade_checks, volume_bars
+from tapeaudit.operators import correlations, series_checks, trade_checks, trading_gaps, volume_bars
 
 BARS = "market string, dataset string, symbol string, interval string, open_us long, high double, low double, close double"
 MINUTE = 60_000_000
@@ -18,6 +20,8 @@ MINUTE = 60_000_000
 def short_slices(monkeypatch):
     monkeypatch.setattr(series_checks, "SLICE_BARS", 4)
     monkeypatch.setattr(series_checks, "DAY_US", 5 * MINUTE)
+    monkeypatch.setattr(correlations, "SLICE_BARS", 7)
+    monkeypatch.setattr(correlations, "BLOCK_SYMBOLS", 2)
     monkeypatch.setattr(trade_checks, "HOUR_US", 7)
     monkeypatch.setattr(volume_bars, "HOUR_US", 7)
 
@@ -124,3 +128,39 @@ def test_volume_bars_split_trades_exactly(spark):
         assert (r.start_us, r.end_us, r.open, r.close, r.trades) == (mine[0][0], mine[-1][0], mine[0][1], mine[-1][1], len(mine))
         assert (r.high, r.low) == (max(p for _, p, _ in mine), min(p for _, p, _ in mine))
         assert r.volume == pytest.approx(float(total / 8)) and r.quote_volume == pytest.approx(float(sum(Fraction(p) * q for _, p, q in mine)))
+
+
+def test_correlations_equal_a_pair_by_pair_count(spark):
+    """E grows by a tenth at each of its bars that has one before it; F's price never changes."""
+    rng = random.Random(5)
+    closes = {name: {m: rng.uniform(1, 2) for m in range(90) if rng.random() > 0.2} for name in "ABCD"}
+    closes["E"] = {m: 10.0 + m % 3 for m in range(90) if m % 3 < 2}
+    closes["F"] = dict.fromkeys(range(90), 4.0)
+    closes["A"][40] = 0.0
+    rows = [("spot", "klines", name, "1m", m * MINUTE, 0.0, 0.0, close) for name, prices in closes.items() for m, close in prices.items()]
+    rows += series(spark, "A", range(90), market="um") + series(spark, "B", range(90), dataset="markPriceKlines", market="um")
+    found = {(r.symbol_a, r.symbol_b): (r.returns, r.correlation) for r in correlations.symbol_correlations(spark.createDataFrame(rows, BARS), 20).collect()}
+
+    changes = {name: {m: prices[m] / prices[m - 1] - 1 for m in prices if prices.get(m - 1)} for name, prices in closes.items()}
+    expected = {}
+    for a, b in combinations("ABCDEF", 2):
+        common = sorted(changes[a].keys() & changes[b].keys())
+        sides = [[changes[name][m] for m in common] for name in (a, b)]
+        if len(common) >= 20:
+            expected[a, b] = (len(common), None if any(len(set(side)) == 1 for side in sides) else pytest.approx(correlation(*sides)))
+    assert found == expected and ("E", "F") in found
+
+
+def test_missing_bars_by_trading_status(spark):
+    """Ten bars are missing from minute 10 on; the symbol is halted from 12, delisted at 15 and listed again at 18."""
+    def at(minute: float) -> datetime:
+        return datetime(1970, 1, 1, 0, int(minute), int(minute % 1 * 60))
+
+    gap = [("spot", "klines", symbol, "1m", "file", row, 10 * MINUTE, 20 * MINUTE, n) for row, (symbol, n) in enumerate([("a", 10), ("B", 10), ("A", 0)])]
+    gap += [("um", "klines", "A", "1m", "file", 9, 10 * MINUTE, 20 * MINUTE, 10)]
+    gaps = spark.createDataFrame(gap, "market string, dataset string, symbol string, interval string, file_path string, row_no long, gap_start_us long, gap_end_us long, missing long")
+    runs = [("spot", "A", "TRADING", at(10.5), at(12)), ("spot", "A", None, at(12), at(15)), ("spot", "A", "TRADING", at(18), None), ("spot", "b", "TRADING", at(0), None)]
+    history = spark.createDataFrame(runs, "market string, symbol string, status string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    documents = spark.createDataFrame([("spot", at(10.5)), ("spot", at(12))], "market string, fetched_at timestamp_ntz")
+    counts = {r.row_no: tuple(r[name] for name in trading_gaps.COUNTS) for r in trading_gaps.gaps_while_trading(gaps, history, documents).collect()}
+    assert counts == {0: (3, 3, 3, 1), 1: (0, 0, 9, 1), 9: (0, 0, 0, 10)}

@@ -13,12 +13,23 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 from corpora import documents, odd_texts, prose
 
+from tapeaudit.llm import corpus_counts
 from tapeaudit.llm import similar_documents as similar
 from tapeaudit.llm.exact_copies import drop_copies, mark_copies
 from tapeaudit.llm.repeated_passages import remove_repeated_passages
 
 
-def test_every_window_found_elsewhere_is_removed(spark):
+@pytest.fixture()
+def relayed(request, monkeypatch):
+    """Tiny blocks and hash ranges, so that items pass through several relays, as in a large corpus."""
+    if request.param:
+        monkeypatch.setattr(corpus_counts, "BLOCK_BYTES", 20_000)
+        monkeypatch.setattr(corpus_counts, "SLICE_ITEMS", 500)
+        monkeypatch.setattr(corpus_counts, "STEP_BITS", 2)
+
+
+@pytest.mark.parametrize("relayed", [False, True], indirect=True)
+def test_every_window_found_elsewhere_is_removed(spark, relayed):
     texts = odd_texts()
     found = {row.doc_id: row for row in remove_repeated_passages(documents(spark, texts)).collect()}
     words = [(text or "").encode().split() for text in texts]
@@ -52,8 +63,18 @@ def test_one_of_identical_rows_is_kept(spark):
     assert drop_copies(docs).count() == 1
 
 
-@pytest.mark.parametrize("frequent", [10, 1])
-def test_links_equal_those_of_all_pairs(spark, monkeypatch, frequent):
+def test_a_block_never_sends_to_more_ranges_than_one_step_allows():
+    for bits in range(33):
+        steps, left = 0, bits
+        while left:
+            step = corpus_counts.first_bits(left)
+            assert 0 < step <= corpus_counts.STEP_BITS
+            steps, left = steps + 1, left - step
+        assert steps == -(-bits // corpus_counts.STEP_BITS)
+
+
+@pytest.mark.parametrize("frequent,relayed", [(10, False), (1, False), (10, True)], indirect=["relayed"])
+def test_links_equal_those_of_all_pairs(spark, monkeypatch, frequent, relayed):
     """With ``frequent`` 1 all common shingles are indexed in pairs, and chunks hold few sets."""
     monkeypatch.setattr(similar, "FREQUENT", frequent)
     monkeypatch.setattr(similar, "CHUNK", 4 if frequent == 1 else 256)

@@ -158,6 +158,14 @@ def test_manifests(spark):
     assert "data/spot/daily/trades/AAAUSDT/AAAUSDT-trades-2025-03-01.zip" in plan
 
 
+def test_pending_archives_are_planned_but_not_held(spark):
+    # Made-up download plan; the landing area holds "a.zip", which is empty.
+    plan = spark.createDataFrame([(2, "a.zip"), (3, "b.zip"), (1, "b.zip"), (4, "c.zip")], "request_id long, path string")
+    pending = manifest.pending_archives(plan, _blobs(spark, [("a.zip", b"")]))
+    assert pending.columns == ["path", "request_id"]
+    assert sorted(map(tuple, pending.collect())) == [("b.zip", 1), ("c.zip", 4)]
+
+
 def test_trade_id_gaps_in_file_order(spark):
     # Made-up trade lines.
     path = "extracted/spot/trades/QQQUSDT/QQQUSDT-trades-2025-01.csv"

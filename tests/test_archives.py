@@ -9,6 +9,8 @@ import pytest
 
 from tapeaudit.operators import checksums, manifest
 from tapeaudit.operators import trades as trade_ops
+from tapeaudit.plans import acquire
+from tapeaudit.sinks.filesystem import write_files
 from tapeaudit.sources import archives, exchange_info
 from tapeaudit.sources import trades as trade_src
 
@@ -166,6 +168,19 @@ def test_pending_archives_are_planned_but_not_held(spark):
     assert sorted(map(tuple, pending.collect())) == [("b.zip", 1), ("c.zip", 4)]
 
 
+def test_pending_archives_are_downloaded_and_verified(spark, scratch_dir):
+    # Made-up archive bytes; the source lacks "c.zip", and the first request for "b.zip" wants its sidecar.
+    body = b"PK fake archive bytes"
+    write_files(_blobs(spark, [("b.zip", body), ("b.zip.CHECKSUM", f"{_sha(body)}  b.zip".encode())]), f"{scratch_dir}/source")
+    plan = spark.createDataFrame(
+        [(2, "a.zip", True), (3, "b.zip", False), (1, "b.zip", True), (4, "c.zip", True)], "request_id long, path string, with_checksum boolean"
+    )
+    pending = manifest.pending_downloads(plan, _blobs(spark, [("a.zip", b"")]))
+    assert sorted(map(tuple, pending.collect())) == [("b.zip", 1, True), ("c.zip", 4, True)]
+    log = acquire.acquire_archives(spark, pending, f"{scratch_dir}/source", f"{scratch_dir}/landing", f"{scratch_dir}/log")
+    assert {r.zip_path: r.status for r in log.collect()} == {"b.zip": "CHECKSUM_OK", "c.zip": "ZIP_DOWNLOAD_FAILED"}
+
+
 def test_trade_id_gaps_in_file_order(spark):
     # Made-up trade lines.
     path = "extracted/spot/trades/QQQUSDT/QQQUSDT-trades-2025-01.csv"

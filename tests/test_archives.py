@@ -181,6 +181,15 @@ def test_pending_archives_are_downloaded_and_verified(spark, scratch_dir):
     assert {r.zip_path: r.status for r in log.collect()} == {"b.zip": "CHECKSUM_OK", "c.zip": "ZIP_DOWNLOAD_FAILED"}
 
 
+def test_pending_archives_are_copied(spark, scratch_dir):
+    # Made-up archive bytes; the source lacks "c.zip".
+    write_files(_blobs(spark, [("b.zip", b"PK fake archive bytes")]), f"{scratch_dir}/source")
+    plan = spark.createDataFrame([(3, "b.zip", False), (4, "c.zip", True)], "request_id long, path string, with_checksum boolean")
+    pending = manifest.pending_downloads(plan, _blobs(spark, []))
+    log = acquire.ingest_archives(spark, pending, f"{scratch_dir}/source", f"{scratch_dir}/landing", f"{scratch_dir}/log")
+    assert {r.path: (r.status, r.bytes) for r in log.collect()} == {"b.zip": ("COPIED", 21), "c.zip": ("MISSING", 0)}
+
+
 def test_trade_id_gaps_in_file_order(spark):
     # Made-up trade lines.
     path = "extracted/spot/trades/QQQUSDT/QQQUSDT-trades-2025-01.csv"

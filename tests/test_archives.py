@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import hashlib
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapeaudit.operators import checksums, manifest
 from tapeaudit.operators import trades as trade_ops
@@ -190,6 +191,17 @@ def test_pending_archives_are_copied(spark, scratch_dir):
     assert {r.path: (r.status, r.bytes) for r in log.collect()} == {"b.zip": ("COPIED", 21), "c.zip": ("MISSING", 0)}
 
 
+def test_one_large_request_is_planned_by_several_tasks(spark):
+    # Made-up request for the days of a year, one of them of a year before 1000, for 40 symbols.
+    days, symbols = [date(999, 1, 2), *(date(2024, 1, 1) + timedelta(n) for n in range(366))], [f"S{n}USDT" for n in range(40)]
+    request = (1, datetime(2025, 3, 10), "spot", "klines", symbols, ["1h"], None, None, days, None, None, True, False, True, None)
+    plan = manifest.manifest_plan(spark.createDataFrame([request], REQUEST), _exchange_info(spark, [("spot", "{}")]))
+    assert plan.select(F.spark_partition_id()).distinct().count() > 2
+    found = {(r.stamp, r.path) for r in plan.where("symbol = 'S7USDT'").collect()}
+    stamps = [day.isoformat() for day in days]
+    assert found == {(stamp, f"data/spot/daily/klines/S7USDT/1h/S7USDT-1h-{stamp}.zip") for stamp in stamps}
+
+
 def test_trade_id_gaps_in_file_order(spark):
     # Made-up trade lines.
     path = "extracted/spot/trades/QQQUSDT/QQQUSDT-trades-2025-01.csv"

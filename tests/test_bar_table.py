@@ -190,3 +190,16 @@ def test_requests_get_the_bars_of_confirmed_archives(spark, scratch_dir):
     saved = {r.path for r in files.archive_files(spark, f"{scratch_dir}/landing").collect()}
     place = "landing/mine/data/spot/daily/klines/AAAUSDT/1h/2025-10-01_2025-10-03/AAAUSDT-1h-2025-10-0"
     assert saved == {f"{place}{n}.zip{end}" for n in (1, 3) for end in ("", ".CHECKSUM")}
+
+
+def test_archives_that_exist_nowhere_are_only_reported(spark, scratch_dir):
+    """Of a year's planned days the source has one; the stored plan holds that one only."""
+    folder = "data/spot/daily/klines/AAAUSDT/1h/AAAUSDT-1h-"
+    source = blobs(spark, with_sidecar(f"{folder}2025-10-01.zip", zipped(a=[bar(B)])))
+    row = (1, WHEN, "spot", "klines", ["AAAUSDT"], ["1h"], None, None, None, date(2025, 1, 1), date(2025, 12, 31), True, False, True, None)
+    info = spark.createDataFrame([], "snapshot_id long, market string, fetched_at timestamp_ntz, body string")
+    result = deliver_requests(spark, spark.createDataFrame([row], REQUESTS), info, blobs(spark, {}), source, scratch_dir)
+    assert [r.archive for r in result.bars.collect()] == [f"{folder}2025-10-01.zip"]
+    missing = [r.archive for r in result.problems.where("reason = 'MISSING'").collect()]
+    assert len(missing) == len(set(missing)) == 364
+    assert spark.read.parquet(f"{scratch_dir}/plan").count() == 1

@@ -325,3 +325,10 @@ def test_checksum_log_lists_archives_by_path(spark, scratch_dir):
     ])
     ordered = sorted((r.line_no, r.entry) for r in result.lines.collect())
     assert [n for n, _ in ordered] == [1, 2, 3, 4, 5, 6] and [e.split("zip=")[-1][len(D)] for _, e in ordered[1:5]] == [*"abcd"]
+
+
+def test_trade_lines_are_split_once(spark):
+    """Filters on typed fields must not split a line again for each field."""
+    lines = spark.createDataFrame([("a", 1, "b")], "file_path string, line_no long, line string")
+    plan = trade_src.load_trades(lines).dropna(subset=["trade_id", "price", "qty", "time_us"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1

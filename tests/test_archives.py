@@ -202,6 +202,17 @@ def test_one_large_request_is_planned_by_several_tasks(spark):
     assert found == {(stamp, f"data/spot/daily/klines/S7USDT/1h/S7USDT-1h-{stamp}.zip") for stamp in stamps}
 
 
+def test_a_request_s_folder_and_dates_are_not_made_for_each_archive(spark):
+    # Made-up request with a folder and both dates.
+    request = (1, datetime(2025, 3, 10), "spot", "klines", ["AUSDT"], ["1h"], None, None, None, date(2025, 1, 1), date(2025, 1, 2), True, False, True, "/d/")
+    found = manifest.archive_destinations(spark.createDataFrame([request], REQUEST), _exchange_info(spark, [("spot", "{}")]))
+    assert {r.destination for r in found.collect()} == {
+        f"/d/data/spot/daily/klines/AUSDT/1h/2025-01-01_2025-01-02/AUSDT-1h-2025-01-0{n}.zip" for n in (1, 2)
+    }
+    per_archive = found._jdf.queryExecution().optimizedPlan().toString().split("Generate")[0]
+    assert "regexp_replace" not in per_archive
+
+
 def test_trade_id_gaps_in_file_order(spark):
     # Made-up trade lines.
     path = "extracted/spot/trades/QQQUSDT/QQQUSDT-trades-2025-01.csv"

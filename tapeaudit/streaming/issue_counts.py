@@ -37,6 +37,13 @@ from tapeaudit.sources.lines import DEFAULT_CHUNK_ROWS
 
 BUCKETS = 256
 FILE_KEY = [*SERIES, "year", "month", "part", "file_name", "file_path"]
+#: What the checks and the summaries read of a record; the texts and the other values need not be kept.
+SUMMARISED = [
+    *FILE_KEY, "line_no", "row_no", "file_first_line", "has_header", "malformed", "n_fields", "step_us", "delta_us",
+    "open_time_error", "open_unit", "open_us", "close_time_error", "close_unit", "close_us",
+    "open", "open_error", "high", "high_error", "low", "low_error", "close", "close_error",
+    "volume", "volume_error", "trades", "trades_error",
+]
 
 
 @dataclass
@@ -166,13 +173,15 @@ def _handler(state: StreamState, extracted_files: DataFrame, chunk_rows: int):
                 .select("file_path", "line_no", "line")
             )
             lines = lines.unionByName(stored)
-        # A micro-batch's touched files are bounded; both summaries read them once.
-        annotated = annotate_files(lines, chunk_rows).persist(StorageLevel.MEMORY_AND_DISK)
+        # A micro-batch's touched files are bounded; both summaries read the same records.
+        annotated = annotate_files(lines, chunk_rows).select(*SUMMARISED).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             counts, edges = file_summaries(annotated)
+            # The edges come first: they scan the records once and so store them. The counts scan them
+            # twice at the same time, and each scan would type all records again if none were stored yet.
             # The batch id is the folder's partition value, read back as column ``batch``.
-            counts.write.mode("overwrite").parquet(f"{state.file_counts}/batch={batch_id}")
             edges.write.mode("overwrite").parquet(f"{state.file_edges}/batch={batch_id}")
+            counts.write.mode("overwrite").parquet(f"{state.file_counts}/batch={batch_id}")
         finally:
             annotated.unpersist()
         totals_from_state(spark, state, extracted_files).write.mode("overwrite").parquet(state.totals)

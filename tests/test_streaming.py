@@ -120,3 +120,40 @@ def test_trade_bars_are_corrected_by_late_trades(spark, scratch_dir):
     again = spark.createDataFrame(steps[2], LINES)
     trade_bars._handler(state)(again, 2)
     assert {(r.open_us - start) // minute: r.trades for r in trade_bars.current_bars(spark, state).collect()} == {-1: 1, 0: 4}
+
+
+def test_a_batch_types_its_records_once_for_both_summaries(spark, scratch_dir, monkeypatch):
+    """Made-up files with odd rows: their typed records, without the texts, are all stored before the counts need them."""
+    files = {
+        "BTCUSDT-1s-2025-10.csv": [HEADER, bar(B), bar(B + 3 * SECOND, volume="x"), "", "1,2"],
+        "BTCUSDT-1s-2025-11.csv": [bar(B + SECOND), bar("soon"), bar(B + SECOND, high=-1)],
+        "BTCUSDT-1s-2025-12.csv": [HEADER],
+    }
+    landed = _step(spark, files, datetime(2025, 12, 1))
+    listing = spark.createDataFrame([(spot_path("BTCUSDT", "1s", "BTCUSDT-1s-2025-09.csv"), 0, datetime(2025, 12, 1))], "path string, length long, modified_at timestamp_ntz")
+    summarise, seen = count_stream.file_summaries, []
+
+    class Counts:
+        """The counts; when they are written, it notes which records are stored."""
+
+        def __init__(self, annotated, counts):
+            self.annotated, self.counts = annotated, counts
+
+        @property
+        def write(self):
+            stored = [(x.numCachedPartitions(), x.numPartitions()) for x in spark.sparkContext._jsc.sc().getRDDStorageInfo()]
+            seen.append((self.annotated.columns, stored))
+            return self.counts.write
+
+    def noted(annotated):
+        counts, edges = summarise(annotated)
+        return Counts(annotated, counts), edges
+
+    monkeypatch.setattr(count_stream, "file_summaries", noted)
+    state = count_stream.StreamState(f"{scratch_dir}/state")
+    count_stream._handler(state, listing, 2)(landed.unionByName(landed.where("line_no = 2")), 0)
+    [(columns, stored)] = seen
+    assert not {"line", "text", "fields", "raw_open"} & set(columns)
+    assert any(done == parts > 0 for done, parts in stored)
+    found = sorted(tuple(r) for r in count_stream.running_totals(spark, state.root).collect())
+    assert found == sorted(tuple(r) for r in rollups.audit_all_series(landed, listing).collect())

@@ -202,6 +202,24 @@ def test_one_large_request_is_planned_by_several_tasks(spark):
     assert found == {(stamp, f"data/spot/daily/klines/S7USDT/1h/S7USDT-1h-{stamp}.zip") for stamp in stamps}
 
 
+def test_days_are_listed_before_the_rows_of_a_plan_are_made(spark):
+    # Made-up requests: days given twice, a missing day, no days at all, and a range that ends before it starts.
+    at, given = datetime(2025, 3, 10), [date(2025, 3, 2), None, date(2025, 3, 2), date(2025, 3, 5)]
+    rest = (True, False, True, None)
+    requests = spark.createDataFrame([
+        (1, at, "spot", "trades", ["AUSDT"], None, None, None, given, date(2025, 3, 1), date(2025, 3, 4), *rest),
+        (2, at, "spot", "trades", ["AUSDT"], None, None, None, [], None, None, *rest),
+        (3, at, "spot", "trades", ["AUSDT"], None, None, None, None, date(2025, 3, 2), date(2025, 3, 1), *rest),
+        (4, at, "spot", "trades", ["AUSDT", None], None, None, None, None, date(2025, 3, 9), None, *rest),
+    ], REQUEST)
+    daily = manifest.manifest_daily(requests, _exchange_info(spark, [("spot", "{}")]))
+    found = sorted((r.request_id, r.symbol or "", r.day.day) for r in daily.collect())
+    assert found == [(1, "AUSDT", 2), (4, "", 9), (4, "", 10), (4, "AUSDT", 9), (4, "AUSDT", 10)]
+    # Spark compiles the step that makes the rows only if no function over an array is left in it.
+    [days] = [x for x in daily._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Generate" in x and "day_number" in x]
+    assert "lambda" not in days
+
+
 def test_a_request_s_folder_and_dates_are_not_made_for_each_archive(spark):
     # Made-up request with a folder and both dates.
     request = (1, datetime(2025, 3, 10), "spot", "klines", ["AUSDT"], ["1h"], None, None, None, date(2025, 1, 1), date(2025, 1, 2), True, False, True, "/d/")

backfill_plan: all lines are read and dealt out once instead of twice

Symptom: finding the days that lack bars shuffled far more than it read.
Evidence: joining the days by plain equality made Spark test the series of every line for null, but only in the scan that lists the files' parts and not in the one that makes the records, so both scans and their first shuffle of all lines ran.
Fix: the days are joined by null-safe equality, which asks for no such tests; no key is ever null, so the result is the same, and both branches share one scan and one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1635 -> 1256 s, shuffle 5.24 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 0.74 GB, longest task 40 -> 36 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 11144 -> 7679 s, shuffle 32.07 -> 22.07 GB, spill 0.61 -> 0.76 GB, read 8.98 -> 4.52 GB, longest task 74 -> 55 s, peak JVM execution memory of a task 1074 -> 738 MB; with hot keys, at 1 GB of input CPU 2208 -> 1224 s, shuffle 5.27 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 0.75 GB, longest task 62 -> 39 s, peak JVM execution memory of a task 874 -> 874 MB.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +38,12 @@ def backfill_plan(
     day = F.date_from_unix_date(F.floor(F.col("step_start") / DAY_US).cast("int"))
     present = filled.groupBy(*SERIES, day.alias("day")).agg(F.count("*").alias("present"))
     expected = (F.lit(DAY_US) / step_us(F.col("interval"))).cast("long")
+    # No key is ever null on either side. A plain equality would still test that for every record, by its path
+    # and time, and then read and shuffle all lines once for the records and once more for their files.
+    same_day = reduce(and_, [days[key].eqNullSafe(present[key]) for key in (*SERIES, "day")])
     lacking = (
-        days.join(present, [*SERIES, "day"], "left")
+        days.join(present, same_day, "left")
+        .select(*[days[key] for key in (*SERIES, "day")], "present")
         .withColumns({"expected": expected, "present": F.coalesce("present", F.lit(0))})
         .where("present < expected")
         .withColumns({"period": F.lit("daily"), "stamp": F.date_format("day", "yyyy-MM-dd"), "with_checksum": F.lit(False)})

@@ -10,6 +10,7 @@ from datetime import date, datetime
 from bars import HEADER, SECOND, B, bar, spot_path
 from landing import landed_tables
 from tapeaudit.operators import audit, bar_table, manifest
+from tapeaudit.operators.backfill import backfill_plan, filled_steps
 from tapeaudit.plans.archive_bars import archives_to_bars
 from tapeaudit.plans.bar_table import backfill_bars, write_clean_bars
 from tapeaudit.plans.corrections import apply_corrections
@@ -84,6 +85,18 @@ def test_backfill_uses_confirmed_archives_only_and_adds_nothing_twice(spark, scr
     assert backfill_bars(spark, listing, lines.unionByName(added), held, source, f"{scratch_dir}/second").bars.isEmpty()
 
 
+def test_lines_are_read_once_to_find_the_days_that_lack_bars(spark):
+    # Made-up hourly bars: the first day is whole, the second has two steps, one of them twice; odd records count for nothing.
+    odd = ["", "1,2", bar("soon"), bar(5), bar(B + 26 * HOUR), bar(B + 26 * HOUR + 1)]
+    lines, listing = landed_tables(spark, {MONTHLY: [HEADER, *(bar(B + n * HOUR) for n in range(24)), *odd], DAILY: [bar(B + 25 * HOUR)], "notes.csv": ["x"]})
+    folder = "data/spot/daily/klines/AAAUSDT/1h/AAAUSDT-1h-2025-10-"
+    plan = backfill_plan(listing, filled_steps(lines.unionByName(lines)), blobs(spark, {f"{folder}02.zip": b""}), blobs(spark, {f"{folder}03.zip": b""}))
+    found = {r.day.day: (r.symbol, r.expected, r.present, r.path, r.held, r.on_source) for r in plan.collect()}
+    absent = {day: ("AAAUSDT", 24, 0, f"{folder}{day:02d}.zip", False, day == 3) for day in range(3, 32)}
+    assert found == {2: ("AAAUSDT", 24, 2, f"{folder}02.zip", True, False)} | absent
+    assert "ReusedExchange" in plan._jdf.queryExecution().executedPlan().toString()
+
+
 def test_refresh_replaces_only_what_the_source_confirms(spark, scratch_dir):
     new = zipped(a=[bar(B)])
     held = blobs(spark, {"a.zip": b"damaged", "b.zip": b"old", "c.zip": new, "d.zip": b""})
